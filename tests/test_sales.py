@@ -1,0 +1,21 @@
+import pytest
+
+from shopledger.jobs import sales as jobs
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (jobs.top_products, jobs.TOP_PRODUCTS_SQL, True),
+    (jobs.sales_trend, jobs.SALES_TREND_SQL, True),
+    (jobs.daily_stats, jobs.DAILY_STATS_SQL, False),
+    (jobs.salesman_daily_sales, jobs.SALESMAN_DAILY_SALES_SQL, False),
+    (jobs.product_daily_sales, jobs.PRODUCT_DAILY_SALES_SQL, False),
+    (jobs.category_monthly_sales, jobs.CATEGORY_MONTHLY_SALES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, request, folder, job, sql, ordered):
+    path = request.getfixturevalue(folder)
+    n = assert_same(job(spark, path), duck(path), sql, ordered)
+    assert n >= 0
