@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "shopledger.output.dir"
 
@@ -50,3 +50,17 @@ def output_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/shopledger-output"
     return f"{base.rstrip('/')}/{job}/{run or uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder and return it.
+
+    The plan is cached while the checkpoint is written, because writing a reliable checkpoint otherwise
+    computes the plan a second time. The cache is released once the checkpoint exists; a lost executor then
+    re-reads checkpoint files instead of replaying the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done

@@ -39,7 +39,12 @@ def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
     earlier export at ``path``. NULL fields are written as JSON nulls."""
     keep = set(partition_by or [])
     cols = [F.col(f"`{c}`").alias(c if c in keep else (renames or {}).get(c, camel_case(c))) for c in df.columns]
-    writer = df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false")
+    out = df.select(*cols)
+    if partition_by:
+        # One shuffle by the folder columns so each folder gets few files; adaptive execution splits a folder
+        # that holds a large share of the rows and merges small ones.
+        out = out.hint("rebalance", *partition_by)
+    writer = out.write.mode("overwrite").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
