@@ -1,5 +1,5 @@
 """Catalogue maintenance jobs over the pending product edits. Each writes the resulting product table (and the
-report of edits that named no product) under the job output folder and returns the contracted view."""
+report of edits that named no product) under the job output folder and returns the resulting view."""
 
 from __future__ import annotations
 

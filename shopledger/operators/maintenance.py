@@ -93,10 +93,10 @@ def apply_product_edits(products: DataFrame, edits: DataFrame, now: Moment) -> M
                           & (F.col("created_seq").isNull() | (F.col("created_seq") < F.col("seq")))))
     first_delete = (events.where(F.col("alive") & (F.col("action") == "delete"))
                     .groupBy("product_id").agg(F.min("seq").alias("delete_seq")))
-    judged = events.join(first_delete, "product_id", "left").withColumn(
+    checked = events.join(first_delete, "product_id", "left").withColumn(
         "acts", F.col("alive") & (F.col("delete_seq").isNull() | (F.col("seq") <= F.col("delete_seq"))))
-    rejected = judged.where(~F.col("acts")).select("seq", "action", "product_id")
-    acting_updates = judged.where(F.col("acts") & (F.col("action") == "update")).select("seq")
+    rejected = checked.where(~F.col("acts")).select("seq", "action", "product_id")
+    acting_updates = checked.where(F.col("acts") & (F.col("action") == "update")).select("seq")
     changes = last_updates(edits.join(acting_updates, "seq", "left_semi"))
     table = append_products(products, inserted).join(first_delete, "product_id", "left_anti")
     return Merge(_replace(table, changes).drop("changed"), rejected)
