@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.operators import profit
 from shopledger.plans import dashboard
 from shopledger.sources.sinks import export_json
-from shopledger.session import output_dir
+from shopledger.session import cut_lineage, output_dir
 from shopledger.sources.tables import Ledger
 
 REPORT_DAY = dt.date(2025, 12, 31)
@@ -24,8 +24,8 @@ def _optional(t: Ledger, name: str):
 def dashboard_stats(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
     """The report day's dashboard; the row is also exported as one camelCase JSON record."""
     t = Ledger(spark, folder)
-    row = dashboard.dashboard_stats(t.invoices, t.payments, t.invoice_lines, _optional(t, "stock_lots"), t.products,
-                                    _optional(t, "sales_returns"), REPORT_DAY)
+    row = cut_lineage(dashboard.dashboard_stats(t.invoices, t.payments, t.invoice_lines, _optional(t, "stock_lots"),
+                                                t.products, _optional(t, "sales_returns"), REPORT_DAY))
     export_json(row, export_to or output_dir(spark, "dashboard_stats"))
     return row
 
