@@ -17,11 +17,13 @@ AGGREGATES = [(live.live_daily_sales, live.LIVE_DAILY_SALES_SQL),
               (live.live_product_sales, live.LIVE_PRODUCT_SALES_SQL)]
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", AGGREGATES, ids=[a[0].__name__ for a in AGGREGATES])
-def test_live_aggregate_equals_batch_and_survives_rerun(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_live_aggregate_equals_batch_and_survives_rerun(spark, request, folder, job, sql):
+    path = request.getfixturevalue(folder)
+    assert_same(job(spark, path), duck(path), sql)
     # A second run resumes from the checkpoint: nothing is counted twice.
-    assert_same(job(spark, sf001), duck(sf001), sql)
+    assert_same(job(spark, path), duck(path), sql)
 
 
 def _split_folder(src, dst, parts):
