@@ -23,19 +23,23 @@ def orphan_lines(lines: DataFrame, invoices: DataFrame, products: DataFrame) ->
     """Distinct lines naming a missing invoice, or a non-NULL product id missing from the catalogue."""
     no_invoice = _missing_keys(lines, "invoice_id", invoices, "invoice_id", "missing_invoice")
     no_product = _missing_keys(lines, "product_id", products, "product_id", "missing_product")
-    flagged = (lines.dropDuplicates(["line_id"]).select("line_id", "invoice_id", "product_id")
+    # Copies of a line are identical rows, so filtering before de-duplicating gives the same result while only
+    # the few orphans are shuffled.
+    flagged = (lines.select("line_id", "invoice_id", "product_id")
                .join(no_invoice, "invoice_id", "left").join(no_product, "product_id", "left"))
     return (flagged.select("line_id", "invoice_id", "product_id",
                            F.coalesce(F.col("missing_invoice"), F.lit(False)).alias("missing_invoice"),
                            F.coalesce(F.col("missing_product"), F.lit(False)).alias("missing_product"))
-            .where(F.col("missing_invoice") | F.col("missing_product")))
+            .where(F.col("missing_invoice") | F.col("missing_product"))
+            .dropDuplicates(["line_id"]))
 
 
 def orphan_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Distinct payments whose invoice does not exist."""
     missing = _missing_keys(payments, "invoice_id", invoices, "invoice_id", "missing")
-    return (payments.dropDuplicates(["payment_id"]).join(missing.select("invoice_id"), "invoice_id", "left_semi")
-            .select("payment_id", "invoice_id", "payment_mode", "amount", "payment_ts"))
+    return (payments.join(missing.select("invoice_id"), "invoice_id", "left_semi")
+            .select("payment_id", "invoice_id", "payment_mode", "amount", "payment_ts")
+            .dropDuplicates(["payment_id"]))
 
 
 def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
