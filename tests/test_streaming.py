@@ -47,7 +47,9 @@ def _write(path, table, stamp):
     os.utime(path, (stamp, stamp))
 
 
-def test_stream_posting_equals_batch_posting_across_restarts(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("source", ["sf0001", "odd"])
+def test_stream_posting_equals_batch_posting_across_restarts(spark, request, source, tmp_path):
+    sf0001 = request.getfixturevalue(source)
     folder = str(tmp_path / "tables")
     files = _split_folder(sf0001, folder, 4)
     now = time.time() - 1000
