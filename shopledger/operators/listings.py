@@ -82,11 +82,24 @@ def latest_purchases(purchases: DataFrame, start: Moment | None = None, end: Mom
     return fill_defaults(df.select(*PURCHASE_COLUMNS).orderBy(F.col("purchase_id").desc()).limit(limit))
 
 
-def _directory_page(df: DataFrame, id_col: str, match: F.Column | None, page: int, page_size: int,
-                    columns: list[str]) -> DataFrame:
+def matching(df: DataFrame, columns: list[str], term: str | None) -> DataFrame:
+    """Rows where any of ``columns`` contains ``term`` ignoring case; every row when the term is empty."""
+    if not term:
+        return df
+    return df.where(any_contains_ci([F.col(c) for c in columns], term))
+
+
+def match_count(df: DataFrame, columns: list[str], term: str | None) -> DataFrame:
+    """One row ``total_matches``: how many rows a search matches before paging."""
+    return matching(df, columns, term).agg(F.count(F.lit(1)).alias("total_matches"))
+
+
+CUSTOMER_SEARCH_COLUMNS = ["customer_name", "contact_no", "email"]
+
+
+def _directory_page(matches: DataFrame, id_col: str, page: int, page_size: int, columns: list[str]) -> DataFrame:
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
-    matches = df if match is None else df.where(match)
     total = matches.agg(F.count(F.lit(1)))
     rows = matches.select(*columns).orderBy(F.col(id_col).desc()).offset((page - 1) * page_size).limit(page_size)
     return fill_defaults(rows, keep_null={"added_ts"}).withColumn("total_matches", total.scalar())
@@ -95,10 +108,8 @@ def _directory_page(df: DataFrame, id_col: str, match: F.Column | None, page: in
 def search_customers(customers: DataFrame, term: str | None = None, page: int = 1, page_size: int = 100) -> DataFrame:
     """A page (id descending) of customers whose name, phone or email contains ``term`` ignoring case, with the
     number of matches; an empty term matches everyone."""
-    match = None
-    if term:
-        match = any_contains_ci([F.col("customer_name"), F.col("contact_no"), F.col("email")], term)
-    return _directory_page(customers, "customer_id", match, page, page_size, CUSTOMER_COLUMNS)
+    return _directory_page(matching(customers, CUSTOMER_SEARCH_COLUMNS, term), "customer_id", page, page_size,
+                           CUSTOMER_COLUMNS)
 
 
 def customers_by_id(customers: DataFrame, ids: DataFrame) -> DataFrame:
