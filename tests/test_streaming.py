@@ -79,3 +79,15 @@ def test_live_low_stock_alerts_reflect_posted_sales(spark, sf0001, tmp_path):
     expected = inventory.low_stock_alerts(t.products, stock)
     assert [tuple(r) for r in alerts.collect()] == [tuple(r) for r in expected.collect()]
     assert ops is not None
+
+
+def test_live_daily_sales_with_a_lateness_bound(spark, sf001, tmp_path):
+    from shopledger.sources.tables import stream_table
+    from shopledger.streaming import live as streams
+    from shopledger.streaming.changelog import latest
+
+    updates = streams.daily_sales_updates(stream_table(spark, "invoices", sf001), lateness="3650 days")
+    query = streams.start_changelog(updates, str(tmp_path / "log"), str(tmp_path / "cp"))
+    query.awaitTermination()
+    got = latest(spark, str(tmp_path / "log"), ["sale_date"])
+    assert_same(got, duck(sf001), live.LIVE_DAILY_SALES_SQL)
