@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: A worker forgets the pieces it has encoded beyond this number.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_200_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -45,10 +45,10 @@ class PieceCache:
         if len(self.known) > _REMEMBERED:
             self.known = {}
         known = self.known
-        new = list({p for text in pieces for p in text if p not in known})
+        new = list(set().union(*pieces).difference(known))
         if new:
             known.update(zip(new, self.encode(new)))
-        return [b"".join([known[p] for p in text]) for text in pieces]
+        return [b"".join(map(known.__getitem__, text)) for text in pieces]
 
 
 class ByteBPE:

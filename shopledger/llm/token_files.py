@@ -64,8 +64,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, path: str,
                  row_group_bytes: int = 32 << 20, page_rows: int = 1000) -> None:
     """Write doc_id, n_tokens and ids of every document to new Parquet files under ``path``, by ascending doc_id.
 
-    Each document ends with ``end_id``; a null text has only that. ``position`` orders all rows: rows that repeat an
-    id stay next to each other. An empty table gives files without rows.
+    Each document ends with ``end_id``; a null text has only that. Rows that repeat an id stay next to each other.
+    ``part`` numbers the parts, each a range of ids written by one task, and ``part_start`` counts the ids before a
+    document in its part. An empty table gives files without rows.
     """
     ship_library()
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -74,31 +75,33 @@ def write_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, path: str,
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(sent.value)
+        written = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
                 packed = [p + end for p in tokenizer.pieces.ids([t or "" for t in part.column(1).to_pylist()])]
-                yield pa.record_batch([part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
-                                       packed_lists(packed)], ["doc_id", "n_tokens", "ids"])
+                sizes = np.array([len(p) // 4 for p in packed], np.int64)
+                ends = written + np.cumsum(sizes)
+                written = int(ends[-1])
+                yield pa.record_batch([part.column(0), pa.array(ends - sizes), pa.array(sizes), packed_lists(packed)],
+                                      ["doc_id", "part_start", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        tokens, f"doc_id {kind}, n_tokens long, ids array<int>").select(
-        F.monotonically_increasing_id().alias("position"), "*",
-    ).write.option("parquet.writer.version", "v2").option("parquet.block.size", row_group_bytes).option(
-        "parquet.page.row.count.limit", page_rows).option("parquet.enable.dictionary#position", "false").option(
+        tokens, f"doc_id {kind}, part_start long, n_tokens long, ids array<int>").select(
+        F.spark_partition_id().alias("part"), "*").write.option("parquet.writer.version", "v2").option("parquet.block.size", row_group_bytes).option(
+        "parquet.page.row.count.limit", page_rows).option("parquet.enable.dictionary#part_start", "false").option(
         "compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids of the written documents; ``start`` counts the ids of all documents before.
 
-    Starts come from the counts alone: a sum for each file part, then running sums within the parts.
+    What the parts before hold is summed from the counts alone, without reading ids.
     """
-    rows = spark.read.parquet(path).withColumn("part", F.shiftright("position", 33))
-    sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(
+    rows = spark.read.parquet(path)
+    before = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    starts = rows.select("part", "position", "n_tokens").join(sums, "part").select("position", (
-        F.col("before") + F.sum("n_tokens").over(Window.partitionBy("part").orderBy("position")) - F.col("n_tokens")).alias(
-        "start"))
-    return rows.join(starts, "position").select("doc_id", "start", "n_tokens", "ids")
+    # One row for each writing task: small enough to send, however many documents there are.
+    return rows.join(F.broadcast(before), "part").select(
+        "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
