@@ -12,6 +12,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import compress, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,23 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: equal tokens wherever they stand. Only the separators \x1c to \x1f count as white space here and not in the pattern.
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: White space other than single blanks and line breaks, and the mark of a piece without a blank before it.
+_UNUSUAL = re.compile("[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: A worker forgets the pieces it has encoded beyond this number.
-_REMEMBERED = 1_200_000
+_REMEMBERED = 600_000
 _NONE = np.iinfo(np.int64).max
 
 
+def _pieces(text: str) -> list[str]:
+    """The pieces of a text: ``x`` for a blank and x, a line break with what follows it, or ``\\0x`` for x alone."""
+    if not _UNUSUAL.search(text):
+        pieces = text.replace("\n", " \n").split(" ")
+        if "" not in pieces and "\n" not in pieces:  # else white space stands together and is split otherwise
+            pieces[0] = "\0" + pieces[0]
+            return pieces
+    return ["\0" + p for p in ([text] if _SEPARATORS.search(text) else _PIECE.findall(text))]
+
+
 class PieceCache:
     """Token ids of texts, packed as 32-bit numbers; ``encode`` is asked for each new piece of text."""
 
@@ -41,14 +55,28 @@ class PieceCache:
         self.encode, self.known = encode, {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        pieces = [[t] if _SEPARATORS.search(t) else _PIECE.findall(t) for t in texts]
+        pieces, ends = [], [0]
+        for text in texts:
+            pieces += _pieces(text)
+            ends.append(len(pieces))
         if len(self.known) > _REMEMBERED:
             self.known = {}
+        ids = list(map(self.known.get, pieces))
+        missing = list(compress(range(len(ids)), map(is_, ids, repeat(None))))
+        if missing:
+            self._learn({pieces[i] for i in missing})
+            for i in missing:
+                ids[i] = self.known[pieces[i]]
+        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _learn(self, new: set[str]) -> None:
+        """A word is always split from the full stop or comma behind it, so it is encoded once for all of them."""
         known = self.known
-        new = list(set().union(*pieces).difference(known))
-        if new:
-            known.update(zip(new, self.encode(new)))
-        return [b"".join(map(known.__getitem__, text)) for text in pieces]
+        words = {p: p[:-1] for p in new if p[-1] in ".," and p[-2:-1].isalpha() and p[-2] < "\u0250"}
+        asked = list(new.difference(words).union(words.values(), ("\0.", "\0,")).difference(known))
+        known.update(zip(asked, self.encode([p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p for p in asked])))
+        for piece, word in words.items():
+            known[piece] = known[word] + known["\0" + piece[-1]]
 
 
 class ByteBPE:
