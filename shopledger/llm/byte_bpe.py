@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 from itertools import compress, repeat
 from operator import is_
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.texts import ship_library
@@ -226,6 +227,32 @@ def decode(ids: str | Column, ranks: str | os.PathLike) -> Column:
     return text.asNondeterministic()(ids)
 
 
+def round_trips(docs: DataFrame, ranks: str | os.PathLike) -> DataFrame:
+    """Encode and decode each text: doc_id, n_tokens, and the SHA-256 of the ids (32-bit, little-endian) and of the
+    decoded bytes.
+
+    Both ways run in one pass over the texts, so no ids travel between processes. A null text counts as empty;
+    repeated rows appear each; an empty table gives no rows.
+    """
+    file = _rank_file(ranks)
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _tokenizer(file.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
+                packed = bpe.pieces.ids([t or "" for t in part.column(1).to_pylist()])
+                yield pa.record_batch([
+                    part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
+                    pa.array([sha256(p).hexdigest() for p in packed]),
+                    pa.array([sha256(bpe.decode(np.frombuffer(p, "<u4").tolist())).hexdigest() for p in packed])],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        audit, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def digest_ids(ids: str | Column, digest: Callable[[memoryview], object], kind: str) -> Column:
     """``digest`` of each list of ids as little-endian unsigned 32-bit numbers."""
     ship_library()

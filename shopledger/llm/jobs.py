@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +67,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's token ids and of the bytes that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        byte_bpe.digest_ids("ids", lambda b: sha256(b).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+    return byte_bpe.round_trips(_table(spark, folder, "documents"), ranks)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
