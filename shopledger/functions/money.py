@@ -21,10 +21,6 @@ def qty(col: Column) -> Column:
     return col.cast(QTY)
 
 
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0))
-
-
 def sum0(col: Column) -> Column:
     """SUM that gives 0 over no rows or only NULLs."""
     return F.coalesce(F.sum(col), F.lit(0))

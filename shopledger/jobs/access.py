@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import access
-from shopledger.sources.tables import Ledger
+from shopledger.session import output_dir
+from shopledger.sources.sinks import write_table
+from shopledger.sources.tables import Ledger, table_path
+
+#: The time stamped on staff that the shop registers.
+REGISTRATION_NOW = dt.datetime(2025, 12, 31, 18, 0, 0)
 
 
 def user_access(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +22,17 @@ def user_access(spark: SparkSession, folder: str) -> DataFrame:
     return access.user_access(t.users, t.user_rights)
 
 
+def register_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The roster with the waiting registrations as active staff; the new roster and the rejected requests, with their
+    reason, are written as tables."""
+    roster, rejected = access.register_users(
+        Ledger(spark, folder).users, spark.read.parquet(table_path(folder, "registration_requests")), REGISTRATION_NOW)
+    target = target or output_dir(spark, "register_users", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    write_table(rejected, f"{target}/rejected")
+    write_table(roster, f"{target}/users")
+    return spark.read.parquet(f"{target}/users")
+
+
 USER_ACCESS_SQL = """
 WITH r AS (
   SELECT rtrim(lower(user_id), ' ') AS k,

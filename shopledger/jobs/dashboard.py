@@ -145,28 +145,6 @@ def today_summary_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The original report's statement: one row per invoice x payment x line x lot, all left joins.
-TODAY_SUMMARY_AS_WRITTEN_SQL = f"""
-WITH j AS (
-  SELECT i.invoice_id, i.grand_total, i.discount, lower(trim(p.payment_mode, ' ')) AS m, COALESCE(p.amount, 0) AS a,
-         l.total_amount - l.qty * COALESCE(k.purchase_rate, 0) AS pr
-  FROM invoices i
-  LEFT JOIN payments p ON p.invoice_id = i.invoice_id
-  LEFT JOIN invoice_lines l ON l.invoice_id = i.invoice_id
-  LEFT JOIN stock_lots k ON k.product_id = l.product_id
-  WHERE i.{_DAY}),
-  agg AS (SELECT COALESCE(SUM(grand_total), 0) AS sales, COALESCE(SUM(discount), 0) AS discount,
-                 COALESCE(SUM(pr), 0) AS profit, COUNT(DISTINCT invoice_id) AS transactions, {_CONTAINS_TENDERS}
-          FROM j),
-  r AS (SELECT COALESCE(SUM(grand_total), 0) AS returns FROM sales_returns
-        WHERE return_ts >= TIMESTAMP '2025-12-31' AND return_ts < TIMESTAMP '2026-01-01')
-SELECT CAST(sales AS DECIMAL(18,2)) AS sales, CAST(cash AS DECIMAL(18,2)) AS cash, CAST(mpesa AS DECIMAL(18,2)) AS mpesa,
-       CAST(credit AS DECIMAL(18,2)) AS credit, CAST(profit AS DECIMAL(18,2)) AS profit, transactions,
-       CAST(discount AS DECIMAL(18,2)) AS discount, CAST(returns AS DECIMAL(18,2)) AS returns,
-       CAST(sales - discount - returns AS DECIMAL(18,2)) AS net_sales
-FROM agg, r
-"""
-
-
 def day_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary's figures for the report day."""
     t = Ledger(spark, folder)

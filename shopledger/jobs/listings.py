@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +131,8 @@ def search_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 def export_invoice_summaries(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
     """Every invoice summary exported as camelCase JSON, one folder per invoice date."""
     rows = listings.invoice_export_rows(Ledger(spark, folder).invoices)
-    export_json(rows, export_to or output_dir(spark, "invoice_summaries"), partition_by=["invoice_date"])
+    export_json(rows, export_to or output_dir(
+        spark, "invoice_summaries", hashlib.sha1(folder.encode()).hexdigest()[:16]), partition_by=["invoice_date"])
     return rows
 
 

@@ -24,10 +24,10 @@ def _write(spark: SparkSession, job: str, target: str | None, tables: dict[str,
 
 
 def insert_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Append the inserted products to the catalogue; returns the new rows."""
+    """Write the inserted products as a new part of the catalogue; returns the new rows."""
     t = Ledger(spark, folder)
     new = maintenance.insert_products(t.products, t.product_edits, EDIT_NOW)
-    out = _write(spark, "insert_products", target, {"products": maintenance.append_products(t.products, new)})
+    out = _write(spark, "insert_products", target, {"products": maintenance.append_products(t.products.limit(0), new)})
     written = spark.read.parquet(f"{out}/products")
     return (new.select("seq", "product_id").join(written, "product_id")
             .select("seq", "product_id", "added_ts", "product_code", "product_name", "category", "barcode",
@@ -47,8 +47,9 @@ def update_products(spark: SparkSession, folder: str, target: str | None = None)
     """Apply the update edits (last per product wins); returns every product with a changed flag."""
     t = Ledger(spark, folder)
     updated, unknown = maintenance.update_products(t.products, t.product_edits)
-    out = _write(spark, "update_products", target, {"products": updated, "unknown_ids": unknown})
-    return spark.read.parquet(f"{out}/products").select(
+    out = _write(spark, "update_products", target, {"products": updated.drop("changed"), "unknown_ids": unknown})
+    written = spark.read.parquet(f"{out}/products")
+    return written.join(updated.select("product_id", "changed"), "product_id").select(
         "product_id", "changed", "product_name", "category", "purchase_cost", "sales_cost", "reorder_point",
         "barcode")
 

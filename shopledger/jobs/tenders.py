@@ -130,22 +130,6 @@ def invoice_tenders_today(spark: SparkSession, folder: str) -> DataFrame:
     return tenders.invoice_tenders(t.invoices, t.payments, REPORT_DAY, "listed")
 
 
-INVOICE_TENDERS_TODAY_SQL = """
-WITH today AS (SELECT * FROM invoices
-               WHERE invoice_ts >= TIMESTAMP '2025-12-31' AND invoice_ts < TIMESTAMP '2026-01-01'),
-     p AS (SELECT invoice_id, lower(trim(payment_mode, ' ')) AS m, amount FROM payments)
-SELECT t.invoice_id, t.invoice_no, t.invoice_ts, t.customer_name, t.salesman_name, t.grand_total, t.tendered,
-       t.change_due, t.discount,
-       CAST(COALESCE((SELECT SUM(amount) FROM p WHERE p.invoice_id = t.invoice_id AND m = 'cash'), 0) AS DECIMAL(18,2)) AS total_cash,
-       CAST(COALESCE((SELECT SUM(amount) FROM p WHERE p.invoice_id = t.invoice_id
-                      AND m IN ('mpesa', 'm-pesa', 'mobile money', 'mobile payment')), 0) AS DECIMAL(18,2)) AS total_mpesa,
-       CAST(COALESCE((SELECT SUM(amount) FROM p WHERE p.invoice_id = t.invoice_id
-                      AND m IN ('credit', 'credit customer', 'credit card')), 0) AS DECIMAL(18,2)) AS total_credit
-FROM today t
-ORDER BY t.invoice_ts DESC, t.invoice_id DESC
-"""
-
-
 def unpaid_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Every under-paid invoice with paid, outstanding, status and modes."""
     t = Ledger(spark, folder)

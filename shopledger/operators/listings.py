@@ -89,11 +89,6 @@ def matching(df: DataFrame, columns: list[str], term: str | None) -> DataFrame:
     return df.where(any_contains_ci([F.col(c) for c in columns], term))
 
 
-def match_count(df: DataFrame, columns: list[str], term: str | None) -> DataFrame:
-    """One row ``total_matches``: how many rows a search matches before paging."""
-    return matching(df, columns, term).agg(F.count(F.lit(1)).alias("total_matches"))
-
-
 CUSTOMER_SEARCH_COLUMNS = ["customer_name", "contact_no", "email"]
 
 

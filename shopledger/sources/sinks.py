@@ -7,7 +7,7 @@ present in the data), so re-running a job leaves the same files rather than a se
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,12 +17,6 @@ def camel_case(name: str) -> str:
     return head + "".join(part[:1].upper() + part[1:] for part in rest)
 
 
-def camel_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
-    """Rename every column to camelCase, or to the name given in ``renames``."""
-    renames = renames or {}
-    return df.select(*[F.col(f"`{c}`").alias(renames.get(c, camel_case(c))) for c in df.columns])
-
-
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``. With ``partition_by`` and mode overwrite only the partitions present in
@@ -33,6 +27,21 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch to its own folder of a table partitioned by ``batch_id``, replacing all that was there, so a
+    batch without rows leaves none of an earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``write_batch`` wrote, or None before its first batch. A table that exists but can't be read is
+    an error."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        return None
+    return spark.read.parquet(path)
+
+
 def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 renames: dict[str, str] | None = None) -> None:
     """Export rows as JSON records with camelCase names (partition columns keep their names), replacing the
@@ -44,7 +53,7 @@ def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
         # One shuffle by the folder columns so each folder gets few files; adaptive execution splits a folder
         # that holds a large share of the rows and merges small ones.
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = out.write.mode("overwrite").option("ignoreNullFields", "false").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

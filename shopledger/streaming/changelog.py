@@ -11,23 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.sources.sinks import read_batches, write_batch
+
 
 def changelog_writer(path: str):
     """A ``foreachBatch`` function writing each micro-batch's changed rows under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id)
 
     return write
 
 
 def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current value of every key: its row from the highest batch id."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    """The current value of every key: its row from the highest batch id; no rows before the first batch."""
+    log = read_batches(spark, path)
+    if log is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))

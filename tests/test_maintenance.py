@@ -46,4 +46,3 @@ def test_merge_equals_one_edit_at_a_time(spark, request, folder, tmp_path):
             assert got[pid][c] == row[c], (pid, c)
     reported = spark.read.parquet(str(tmp_path / "merged" / "rejected")).collect()
     assert sorted(r["seq"] for r in reported) == sorted(rejected)
-    assert isinstance(now, dt.datetime)

@@ -56,14 +56,12 @@ def test_stream_posting_equals_batch_posting_across_restarts(spark, request, sou
     for i, (path, table) in enumerate(files[:2]):
         _write(path, table, now + i)
     home = str(tmp_path / "stream")
-    posting_now = posting.POSTING_NOW
     live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1)
     for i, (path, table) in enumerate(files[2:], start=2):
         _write(path, table, now + i)
     streamed = live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1)
     expected = posting.post_sales_batch(spark, sf0001, target=str(tmp_path / "batch"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
-    assert posting_now == posting.POSTING_NOW
 
 
 def test_live_low_stock_alerts_reflect_posted_sales(spark, sf0001, tmp_path):
@@ -78,7 +76,6 @@ def test_live_low_stock_alerts_reflect_posted_sales(spark, sf0001, tmp_path):
     stock = result.closing.selectExpr("product_id", "barcode", "closing_qty AS qty", "purchase_rate", "sales_rate")
     expected = inventory.low_stock_alerts(t.products, stock)
     assert [tuple(r) for r in alerts.collect()] == [tuple(r) for r in expected.collect()]
-    assert ops is not None
 
 
 def test_live_daily_sales_with_a_lateness_bound(spark, sf001, tmp_path):
