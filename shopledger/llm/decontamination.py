@@ -56,11 +56,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, win
         "doc_id", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
     hits = None
     for block in range(blocks):
-        seeds = items.where(F.pmod("key", F.lit(blocks)) == block).select(
-            "key", "item", F.explode(_positions(F.col("item"))).alias("item_at")).where(
-            F.col("item_at") + max(m[-1] for m in MASKS) < F.size("item")).select(
+        seeds = items.select("key", "item", F.explode(_positions(F.col("item"))).alias("item_at")).where(
+            (F.col("item_at") + max(m[-1] for m in MASKS) < F.size("item"))
+            & (F.pmod(F.xxhash64("key", "item_at"), F.lit(blocks)) == block)).select(
             "key", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
-        # At most BLOCK_WORDS positions on average, whatever the benchmark's size.
+        # About BLOCK_WORDS positions at most, whatever the size of the benchmark or of one item.
         some = found.join(F.broadcast(seeds), "seed").select(
             "doc_id", "key", (F.col("at") - F.col("item_at")).alias("start")).distinct()
         hits = some if hits is None else hits.unionByName(some)

@@ -168,7 +168,7 @@ def test_masks_find_every_passage_with_a_fifth_replaced():
             assert any(not s & sum(1 << g for g in gone) for s in seeds)
 
 
-def test_overlaps_despite_replaced_words(spark, docs, empty):
+def test_overlaps_despite_replaced_words(spark, docs, empty, monkeypatch):
     item = words(900, 25).split()
     changed = [w if i % 6 else "other" for i, w in enumerate(item)]
     half = item[:7] + words(901, 40).split()
@@ -179,6 +179,9 @@ def test_overlaps_despite_replaced_words(spark, docs, empty):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (3, 7)}
     assert {r.doc_id: r.start for r in found} == {1: 50, 3: -4}
     assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count()
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 8)  # so that one item is searched for in several blocks
+    again = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(again.collect()) == sorted(found)
     assert decontamination.find_overlaps(docs, benchmark.where("false")).count() == 0
     assert decontamination.find_overlaps(empty, benchmark).count() == 0
 
