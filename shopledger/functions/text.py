@@ -41,6 +41,11 @@ def clean_key(col: Column) -> Column:
     return F.lower(strip_ws(col))
 
 
+def name_key(col: Column) -> Column:
+    """A person's name: lower-cased and trimmed, each inner run of white space as one blank."""
+    return F.lower(F.regexp_replace(strip_ws(col), f"{_WS}+", " "))
+
+
 def like_literal(term: str) -> str:
     """A search term as a LIKE pattern body: '%' and '_' stay wildcards, brackets are literal, and a
     backslash (the pattern escape) matches itself."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.money import money, sum0
 from shopledger.functions.text import ledger_key
 
 
@@ -54,3 +55,23 @@ def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
     ids = keyed.join(repeated.select("number_key"), "number_key", "left_semi").groupBy("number_key").agg(
         F.sort_array(F.collect_list("invoice_id")).alias("invoice_ids"))
     return repeated.join(ids, "number_key").select("number_key", "invoice_count", "invoice_ids")
+
+
+def invoice_amount_gaps(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices whose stored amounts contradict each other by more than a cent.
+
+    ``total_gap`` is the total less the sum of the lines, ``change_gap`` the change less what the tendered money
+    leaves, ``wrong_lines`` the lines whose total is not quantity times rate less discount. A gap with a missing
+    amount is NULL and lists no invoice. Copies of a line count once.
+    """
+    off = F.abs(F.col("total_amount") - (F.col("qty") * F.col("sales_rate") - F.coalesce("discount", F.lit(0)))) > 0.01
+    # Dealt by invoice once: copies, sums and the join all use it.
+    sums = lines.select("invoice_id", "line_id", "qty", "sales_rate", "discount", "total_amount").repartition(
+        "invoice_id").dropDuplicates(["invoice_id", "line_id"]).groupBy("invoice_id").agg(
+        sum0(F.col("total_amount")).alias("lines_total"), F.count_if(off).alias("wrong_lines"))
+    total = money(F.coalesce("lines_total", F.lit(0)))
+    return invoices.select("invoice_id", "grand_total", "tendered", "change_due").join(sums, "invoice_id", "left").select(
+        "invoice_id", total.alias("lines_total"), money(F.col("grand_total") - total).alias("total_gap"),
+        money(F.col("change_due") - (F.col("tendered") - F.col("grand_total"))).alias("change_gap"),
+        F.coalesce("wrong_lines", F.lit(0)).alias("wrong_lines")).where(
+        (F.abs("total_gap") > 0.01) | (F.abs("change_gap") > 0.01) | (F.col("wrong_lines") > 0))

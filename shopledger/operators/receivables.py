@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import MONEY, money
+from shopledger.functions.sequence import exclusive_running_sums
 
 
 def payment_status(payments: DataFrame) -> DataFrame:
@@ -46,3 +47,27 @@ def receivables_by_customer(invoices: DataFrame, payments: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("unpaid_invoices"),
         money(F.sum(F.col("grand_total") - F.col("paid"))).alias("total_outstanding"),
         F.min("invoice_ts").alias("oldest_invoice_ts"))
+
+
+def customer_statements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each registered customer's invoices and payments in order of time, with the running balance.
+
+    A payment without a time has its invoice's. Entries of one time go invoices first, then by id; those without a time
+    come first. Walk-in customers (0 or NULL) have no statement; copies of a payment count once.
+    """
+    billed = invoices.where("customer_id <> 0").select("customer_id", "invoice_id", "invoice_ts", "grand_total")
+    paid = payments.dropDuplicates(["payment_id"]).join(billed, "invoice_id")
+    amount = F.coalesce("amount", F.lit(0))
+    entries = billed.select(
+        "customer_id", F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"), "invoice_id",
+        F.col("invoice_ts").alias("entry_ts"), money(F.coalesce("grand_total", F.lit(0))).alias("amount")).unionByName(
+        paid.select("customer_id", F.lit("payment").alias("entry_type"), F.col("payment_id").alias("entry_id"),
+                    "invoice_id", F.coalesce("payment_ts", "invoice_ts").alias("entry_ts"), money(-amount).alias("amount")))
+    # Sums run within a day, so that a customer with very many entries is spread over tasks.
+    summed = exclusive_running_sums(
+        entries.withColumn("entries", F.lit(1)).withColumn("place", F.struct("entry_ts", "entry_type", "entry_id"))
+        .withColumn("day", F.coalesce(F.unix_date(F.to_date("entry_ts")), F.lit(-(1 << 31)))),
+        ["customer_id"], "place", ["entries", "amount"], "day")
+    return summed.select(
+        "customer_id", (F.col("entries_before") + 1).cast("bigint").alias("entry_no"), "entry_type", "entry_id", "invoice_id",
+        "entry_ts", "amount", money(F.col("amount_before") + F.col("amount")).alias("balance"))
