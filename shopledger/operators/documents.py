@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.joins import spread_join
 from shopledger.operators.listings import SUMMARY_COLUMNS
 
 
@@ -49,8 +50,8 @@ def sale_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame, p
     if ids is not None:
         headers = headers.join(ids.select("invoice_id").distinct(), "invoice_id", "left_semi")
     wanted = headers.select("invoice_id")
-    named = (lines.join(wanted, "invoice_id", "left_semi")
-             .join(products.select("product_id", "product_name", "product_code"), "product_id"))
+    named = spread_join(lines.join(wanted, "invoice_id", "left_semi"),
+                        products.select("product_id", "product_name", "product_code"), "product_id", "line_id")
     line_fields = ["line_id", "product_id", "product_name", "product_code", "qty", "sales_rate", "purchase_rate",
                    "margin", "total_amount"]
     pay_fields = ["payment_id", "payment_mode", "amount", "payment_ts", "payment_ref"]
