@@ -13,11 +13,11 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import compress, repeat
-from operator import is_
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,21 +32,30 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: equal tokens wherever they stand. Only the separators \x1c to \x1f count as white space here and not in the pattern.
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: White space other than single blanks and line breaks, and the mark of a piece without a blank before it.
-_UNUSUAL = re.compile("[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: What a text of words between single blanks or line breaks doesn't have: other white space, the mark of a piece
+#: without a blank before it, white space at an end, or two together.
+_UNUSUAL = (r"[\x00\t\r\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+            r"|^[ \n]|[ \n][ \n]|[ \n]$|^$")
 #: A worker forgets the pieces it has encoded beyond this number.
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
+#: Texts encoded together.
+STEP = 2048
 _NONE = np.iinfo(np.int64).max
 
 
-def _pieces(text: str) -> list[str]:
-    """The pieces of a text: ``x`` for a blank and x, a line break with what follows it, or ``\\0x`` for x alone."""
-    if not _UNUSUAL.search(text):
-        pieces = text.replace("\n", " \n").split(" ")
-        if "" not in pieces and "\n" not in pieces:  # else white space stands together and is split otherwise
-            pieces[0] = "\0" + pieces[0]
-            return pieces
-    return ["\0" + p for p in ([text] if _SEPARATORS.search(text) else _PIECE.findall(text))]
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The pieces of all texts, where each text's pieces end, and the place of each text in that order.
+
+    A piece is ``x`` for a blank and x, a line break with what follows it, or ``\\0x`` for x alone.
+    """
+    unusual = pc.match_substring_regex(texts, _UNUSUAL)
+    plain = pc.replace_substring(texts.filter(pc.invert(unusual)), "\n", " \n")
+    split = pc.split_pattern(pc.binary_join_element_wise("\0", plain, ""), " ")
+    others = [["\0" + p for p in ([t] if _SEPARATORS.search(t) else _PIECE.findall(t))]
+              for t in texts.filter(unusual).to_pylist()]
+    sizes = np.concatenate((np.diff(split.offsets), np.fromiter(map(len, others), np.int64, len(others))))
+    order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([split.values, pa.array(chain.from_iterable(others), pa.string())]), np.cumsum(sizes), order
 
 
 class PieceCache:
@@ -55,20 +64,22 @@ class PieceCache:
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self.encode, self.known = encode, {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        pieces, ends = [], [0]
-        for text in texts:
-            pieces += _pieces(text)
-            ends.append(len(pieces))
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; none for a null. Each different piece is looked up once for all texts."""
+        pieces, ends, order = _pieces(texts.fill_null(""))
+        coded = pieces.dictionary_encode()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _REMEMBERED:
             self.known = {}
-        ids = list(map(self.known.get, pieces))
-        missing = list(compress(range(len(ids)), map(is_, ids, repeat(None))))
-        if missing:
-            self._learn({pieces[i] for i in missing})
-            for i in missing:
-                ids[i] = self.known[pieces[i]]
-        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
+        if new := set(names).difference(self.known):
+            self._learn(new)
+        packed = pa.array(map(self.known.__getitem__, names), pa.binary()).take(coded.indices)
+        reached = np.concatenate(([0], np.cumsum(pc.binary_length(packed))))[np.concatenate(([0], ends))].tolist()
+        data, ids = packed.buffers()[2], [b""] * len(texts)
+        for place, a, b in zip(order.tolist(), reached, reached[1:]):
+            if b > a:
+                ids[place] = data[a:b].to_pybytes()
+        return ids
 
     def _learn(self, new: set[str]) -> None:
         """A word is always split from the full stop or comma behind it, so it is encoded once for all of them."""
@@ -206,8 +217,8 @@ def encode(text: str | Column, ranks: str | os.PathLike) -> Column:
         bpe = _tokenizer(file.value)
         for texts in batches:
             packed: list[bytes] = []
-            for start in range(0, len(texts), 128):
-                packed += bpe.pieces.ids([t or "" for t in texts.slice(start, 128).to_pylist()])
+            for start in range(0, len(texts), STEP):
+                packed += bpe.pieces.ids(texts.slice(start, STEP))
             yield packed_lists(packed)
 
     return ids.asNondeterministic()(text)
@@ -239,9 +250,9 @@ def round_trips(docs: DataFrame, ranks: str | os.PathLike) -> DataFrame:
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(file.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
-                packed = bpe.pieces.ids([t or "" for t in part.column(1).to_pylist()])
+            for start in range(0, batch.num_rows, STEP):
+                part = batch.slice(start, STEP)
+                packed = bpe.pieces.ids(part.column(1))
                 yield pa.record_batch([
                     part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
                     pa.array([sha256(p).hexdigest() for p in packed]),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopledger.llm.byte_bpe import PieceCache, packed_lists
+from shopledger.llm.byte_bpe import STEP, PieceCache, packed_lists
 from shopledger.llm.texts import ship_library
 
 
@@ -44,15 +44,14 @@ class LibraryTokenizer:
         if ids:
             all_ids = np.concatenate(ids)
             reached = np.cumsum(self.length[all_ids])
-            ends = np.searchsorted(reached, np.cumsum([len(p.encode()) for p in spaced])) + 1
-            packed, start = all_ids.tobytes(), 0
-            for piece, end in zip(spaced, ends.tolist()):
-                found[piece] = packed[4 * start:4 * end]
-                start = end
+            sizes = np.fromiter(map(len, map(str.encode, spaced)), np.int64, len(spaced))
+            ends = (4 * (np.searchsorted(reached, np.cumsum(sizes)) + 1)).tolist()
+            packed = all_ids.tobytes()
+            found = dict(zip(spaced, [packed[a:b] for a, b in zip([0, *ends], ends)]))
         rest = [p for p in pieces if p not in found]
         for piece, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             found[piece] = np.array(e.ids, "<u4").tobytes()
-        return [found[p] for p in pieces]
+        return list(map(found.__getitem__, pieces))
 
 
 @cache
@@ -77,9 +76,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, path: str,
         tokenizer = _tokenizer(sent.value)
         written = 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
-                packed = [p + end for p in tokenizer.pieces.ids([t or "" for t in part.column(1).to_pylist()])]
+            for start in range(0, batch.num_rows, STEP):
+                part = batch.slice(start, STEP)
+                packed = [p + end for p in tokenizer.pieces.ids(part.column(1))]
                 sizes = np.array([len(p) // 4 for p in packed], np.int64)
                 ends = written + np.cumsum(sizes)
                 written = int(ends[-1])

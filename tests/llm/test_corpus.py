@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -198,7 +199,7 @@ def test_bpe_equals_the_tiktoken_library(spark, docs, empty, ranks):
     rng = np.random.default_rng(4)
     parts = ["a", "b.", ",", "é,", " ", "  ", "\n", "\n\n", "it's", "'", "1", "½.", "\x1c", " ", "日.", "\0"]
     mixed = ["".join(parts[i] for i in rng.integers(0, len(parts), 12)) for _ in range(2000)]
-    assert [np.frombuffer(i, "<u4").tolist() for i in bpe.pieces.ids(mixed)] == [library.encode_ordinary(t) for t in mixed]
+    assert [np.frombuffer(i, "<u4").tolist() for i in bpe.pieces.ids(pa.array(mixed))] == [library.encode_ordinary(t) for t in mixed]
     assert byte_bpe.round_trips(empty, ranks).count() == 0
 
 
