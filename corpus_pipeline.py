@@ -2,6 +2,10 @@
 
 Each stage takes (spark, documents, folder of the tables beside them) and returns the documents it keeps, with all
 their columns; the last returns their token ids. ``run`` writes each stage's result before the next begins.
+
+A null or empty text has no words, so the first stage drops it. Rows that repeat a doc_id count as one document. Rows
+without a doc_id are judged by their own text and lines, but nothing can name them as a repeat or as contaminated, so
+those two stages keep them. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -22,19 +26,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents share; ``n_chars`` follows the text. Documents left without words go."""
-    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.index_lines(docs))
+    own = {c: free_name(docs, f"{c}_of_documents") for c in docs.columns if c.lower() in ("n_lines", "n_dropped")}
+    cleaned = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own), line_dedup.index_lines(docs))
     changed = F.col("n_dropped") > 0
     return cleaned.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
         "n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    ).select(*docs.columns)
+    ).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicate documents, keep the one with the smallest id."""
-    own = free_name(docs, "kept_id")
-    firsts = stored(simhash.near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id").select(
-        F.col("doc_id").alias(own)).distinct(), "kept-documents")
-    return docs.join(firsts, docs["doc_id"] == firsts[own], "left_semi")
+    own = free_name(docs, "repeated_id")
+    repeated = stored(simhash.near_duplicates(docs, shingle=4, distance=4).groupBy(F.col("doc_id").alias(own)).agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("NOT first").select(own), "repeated-documents")
+    return docs.join(repeated, docs["doc_id"] == repeated[own], "left_anti")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.texts import free_name, stored
 
-#: The word offsets that each mask selects. Together they find every passage of 14 words or more with a fifth of its
-#: words replaced, wherever those are.
+#: The word offsets that each mask selects. Together they find every passage of 8 to 20 words with a fifth of its words
+#: replaced, wherever those are.
 MASKS = ((0, 1, 2, 3), (0, 1, 4, 5))
 #: Benchmark words searched for at once; a larger benchmark is searched for in further blocks.
 BLOCK_WORDS = 200_000
@@ -24,7 +24,9 @@ def words(text: Column) -> Column:
 
 
 def _seeds(found: Column, at: Column) -> Column:
-    return F.array(*[F.xxhash64(F.lit(m), *[F.get(found, at + o) for o in mask]) for m, mask in enumerate(MASKS)])
+    """The hash under each mask laid at a word; null where the mask reaches beyond the text."""
+    return F.array(*[F.when(at + mask[-1] < F.size(found), F.xxhash64(F.lit(m), *[F.get(found, at + o) for o in mask]))
+                     for m, mask in enumerate(MASKS)])
 
 
 def _once(value: Column) -> Column:
@@ -57,9 +59,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, win
     hits = None
     for block in range(blocks):
         seeds = items.select("key", "item", F.explode(_positions(F.col("item"))).alias("item_at")).where(
-            (F.col("item_at") + max(m[-1] for m in MASKS) < F.size("item"))
-            & (F.pmod(F.xxhash64("key", "item_at"), F.lit(blocks)) == block)).select(
-            "key", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
+            F.pmod(F.xxhash64("key", "item_at"), F.lit(blocks)) == block).select(
+            "key", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed")).where("seed IS NOT NULL")
         # About BLOCK_WORDS positions at most, whatever the size of the benchmark or of one item.
         some = found.join(F.broadcast(seeds), "seed").select(
             "doc_id", "key", (F.col("at") - F.col("item_at")).alias("start")).distinct()
@@ -84,7 +85,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, win
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns as they were, whose document overlaps no benchmark item."""
+    """The rows of ``docs``, all columns as they were, whose document overlaps no benchmark item.
+
+    Rows without a doc_id stay, since overlaps are found by document.
+    """
     own = free_name(docs, "overlapping")
     found = stored(find_overlaps(docs, benchmark).select(F.col("doc_id").alias(own)).distinct(), "overlapping")
     return docs.join(found, docs["doc_id"] == found[own], "left_anti")

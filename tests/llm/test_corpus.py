@@ -163,7 +163,7 @@ def test_components_of_long_chains(spark):
 
 
 def test_masks_find_every_passage_with_a_fifth_replaced():
-    for n in range(14, 21):
+    for n in range(8, 21):
         seeds = [sum(1 << at + o for o in m) for m in decontamination.MASKS for at in range(n - m[-1])]
         for gone in itertools.combinations(range(n), n // 5):
             assert any(not s & sum(1 << g for g in gone) for s in seeds)
@@ -187,6 +187,15 @@ def test_overlaps_despite_replaced_words(spark, docs, empty, monkeypatch):
     assert decontamination.find_overlaps(empty, benchmark).count() == 0
 
 
+def test_short_items_with_replaced_words_are_found(spark):
+    item = words(904, 10).split()
+    rows = [(i, " ".join("other" if k in gone else w for k, w in enumerate(item)))
+            for i, gone in enumerate(itertools.combinations(range(10), 2))]
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
+
+
 def test_bpe_equals_the_tiktoken_library(spark, docs, empty, ranks):
     with open(ranks, "rb") as file:
         bpe = byte_bpe.ByteBPE(file.read())
