@@ -2,8 +2,9 @@
 
 A trie of byte contexts counts which byte follows the last few bytes. The longest known context predicts; if it has
 not seen the byte, an escape is paid for and the next shorter context predicts among the bytes that the longer one
-excludes no longer. The model is static, so all costs of a context are worked out once, and texts are scored by
-table look-ups, many bytes at a time.
+excludes no longer. The model is static, so the cost of each byte sequence is worked out once. Contexts that share
+their last bytes are worked out together, and each chunk of texts gets the costs of its own sequences only; so every
+sequence of the corpus counts, however rare, and no task holds them all.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,11 @@ from shopledger.llm.texts import as_bytes, ship_library, stored
 
 #: Bytes of the longest context.
 ORDER = 5
-#: The trie keeps a context and byte if it makes up at least one in so many bytes of the corpus, of each length; so it
-#: has at most so many leaves, whatever the corpus. Rarer ones are predicted by shorter contexts.
-TRIE_SHARE = 1 << 20
+#: Contexts are dealt to tasks by their last bytes, so many. Sequences up to this length are few in any corpus of UTF-8
+#: and go to every task.
+SHARED = 3
+#: Bytes of text whose sequences are looked up together.
+CHUNK_BYTES = 1 << 25
 #: Words that make up at least one in so many are looked up in the tasks, at most so many; the others are joined.
 WORD_SHARE = 1 << 20
 #: Stands before and after every text; it is no byte of UTF-8.
@@ -76,8 +81,7 @@ class Model:
     def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray]) -> None:
         self.entries, self.first, self.later = [], [], []
         self.nodes, self.escape_first, self.escape_later, self.excluded = [], [], [], []
-        total = counts[0].sum() if len(counts[0]) else 0
-        before: tuple[HashTable, np.ndarray, np.ndarray] | None = None
+        before: tuple[np.ndarray, np.ndarray] | None = None
         for d, (gram, count) in enumerate(zip(grams, counts)):
             order = np.argsort(gram)
             gram, count = gram[order], count[order].astype(np.float64)
@@ -86,13 +90,7 @@ class Model:
             node = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(gram))))
             known = np.add.reduceat(count, start) if len(start) else np.empty(0)
             kinds = np.diff(np.append(start, len(gram)))
-            # What escapes: one for each kind of byte seen, and the bytes too rare for the trie.
-            if d:
-                rows = self.entries[d - 1].find(context[start])
-                seen = np.maximum(np.where(rows >= 0, before[1][rows], 0), known)
-            else:
-                seen = np.array([float(total)])[:len(start)]
-            escape = kinds + (seen - known)
+            escape = kinds.astype(np.float64)  # one for each kind of byte seen
             self.entries.append(HashTable(gram))
             self.nodes.append(HashTable(context[start]))
             self.first.append(np.log(count / (known + escape)[node]))
@@ -103,12 +101,12 @@ class Model:
             if d:
                 suffix = gram & ((1 << 8 * d) - 1)
                 rows = self.entries[d - 1].find(suffix)
-                shared = np.add.reduceat(np.where(rows >= 0, before[1][rows], 0), start) if len(start) else np.empty(0)
+                shared = np.add.reduceat(before[0][rows], start) if len(start) else np.empty(0)
                 up = self.nodes[d - 1].find(context[start] & ((1 << 8 * (d - 1)) - 1))
-                self.excluded.append(np.log(np.maximum(before[2][up] - shared, 0) + np.exp(self.escape_later[d - 1][up])))
+                self.excluded.append(np.log(before[1][up] - shared + np.exp(self.escape_later[d - 1][up])))
             else:
                 self.excluded.append(np.full(len(start), math.log(max(1, 257 - (len(gram))))))
-            before = (None, count, known)
+            before = (count, known)
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The natural log probability of the last byte of each sequence of ORDER + 1 bytes."""
@@ -174,10 +172,24 @@ def _word_hash(word: bytes) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(word), "big", signed=True)
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """length, key, n: how often each sequence of 1 to ORDER + 1 bytes occurs, and under length 0 each word (by hash).
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key once, in order, with the sum of its numbers."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
+    return keys[start], np.add.reduceat(n, start) if len(start) else n
+
+
+def _last(keys: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the last ``length`` bytes of sequences, from those of the sequences."""
+    return _summed(keys & ((1 << 8 * length) - 1), n)
+
+
+def count_chunks(texts: DataFrame) -> DataFrame:
+    """chunk, key, n: the sequences of ORDER + 1 bytes in each chunk, and how often they occur in texts to learn from.
 
-    Counts cover all texts, A-Z in lower case. Every text ends with one end, which counts as a word of key 0.
+    ``texts`` has chunk (from 0), learns and text. Under chunk -1 stands each word to learn from (by hash). A-Z count
+    in lower case. Every text ends with one end, which counts as a word of key 0.
     """
     ship_library()
 
@@ -185,48 +197,87 @@ def count_corpus(docs: DataFrame) -> DataFrame:
         words: Counter = Counter()
         ends = 0
 
+        def rows(chunk: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"chunk": np.full(len(keys), chunk, np.int64), "key": keys, "n": n.astype(np.int64)})
+
         def word_rows() -> pa.RecordBatch:
             keys = np.fromiter(map(_word_hash, words), np.int64, len(words))
-            return rows(0, np.append(keys, 0), np.append(np.fromiter(words.values(), np.int64, len(words)), ends))
+            return rows(-1, np.append(keys, 0), np.append(np.fromiter(words.values(), np.int64, len(words)), ends))
 
-        def rows(length: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"length": np.full(len(keys), length, np.int32), "key": keys, "n": n.astype(np.int64)})
+        def source() -> Iterator[tuple[int, bool, bytes]]:
+            for batch in batches:
+                yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)))
 
-        def lowered() -> Iterator[bytes]:
+        def lowered(part: Iterable[tuple[int, bool, bytes]], learns: list[bool]) -> Iterator[bytes]:
             nonlocal ends
-            for batch in batches:
-                for text in as_bytes(batch.column(0)):
-                    text = text.lower()
+            for _, learn, text in part:
+                text = text.lower()
+                learns.append(learn)
+                if learn:
                     words.update(text.split())
                     ends += 1
-                    yield text
-
-        held: list[np.ndarray] = []
-        for grams, _ in _streams(lowered()):
-            held.append(grams)
-            if len(held) == 8:
-                yield rows(ORDER + 1, *np.unique(np.concatenate(held), return_counts=True))
-                held = []
-            if len(words) > 300_000:
-                yield word_rows()
-                words.clear()
-                ends = 0
-        if held:
-            yield rows(ORDER + 1, *np.unique(np.concatenate(held), return_counts=True))
+                yield text
+
+        def counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            marked, n = np.unique(np.concatenate(held), return_counts=True)
+            return marked >> 1, n * (marked & 1)
+
+        for chunk, part in groupby(source(), itemgetter(0)):
+            learns: list[bool] = []
+            held, found = [], []
+            for grams, owner in _streams(lowered(part, learns)):
+                held.append(grams << 1 | np.array(learns)[owner])  # the lowest bit: whether to learn from it
+                if len(held) == 8:
+                    found.append(counted(held))
+                    held = []
+                if len(words) > 300_000:
+                    yield word_rows()
+                    words.clear()
+                    ends = 0
+            if held:
+                found.append(counted(held))
+            yield rows(chunk, *_summed(*map(np.concatenate, zip(*found))))
         yield word_rows()
 
-    counted = stored(docs.select("text").mapInArrow(count, "length int, key long, n long").groupBy("length", "key").agg(
-        F.sum("n").alias("n")), "corpus-counts")
-    shorter = counted.where(F.col("length") == ORDER + 1)
-    tables = [counted]
-    for d in range(ORDER, 0, -1):
-        shorter = shorter.select(F.lit(d).alias("length"), F.col("key").bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("key"),
-                                 "n").groupBy("length", "key").agg(F.sum("n").alias("n"))
-        tables.append(shorter)
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.unionByName(table)
-    return out
+    return texts.select("chunk", "learns", "text").repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        count, "chunk long, key long, n long")
+
+
+def sequence_costs(counts: DataFrame) -> DataFrame:
+    """key, cost: the natural log probability of the last byte of each sequence in ``counts`` (key, n).
+
+    The model learns from all sequences with n > 0; those with n = 0 are only to be predicted.
+    """
+    ship_library()
+    short = F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    few = counts.where("n > 0").groupBy(short.alias("key")).agg(F.sum("n").alias("n"))
+    sent = counts.sparkSession.sparkContext.broadcast(_columns(few))
+
+    def priced(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        known = keys[n > 0], n[n > 0]
+        lengths = [_last(*(sent.value if d <= SHARED else known), d) for d in range(1, ORDER + 2)]
+        return pa.record_batch({"key": keys, "cost": Model([k for k, _ in lengths], [c for _, c in lengths]).costs(keys)})
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        rows = 0
+        for batch in batches:
+            held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
+            rows += batch.num_rows
+            if rows >= 1 << 20:
+                table = np.concatenate(held, axis=1)
+                ending = table[0] >> 8 & ((1 << 8 * SHARED) - 1)
+                cut = np.flatnonzero(ending[1:] != ending[:-1])
+                if len(cut):  # all contexts but the last are complete
+                    yield priced(*table[:, :cut[-1] + 1])
+                    table = table[:, cut[-1] + 1:].copy()
+                held, rows = [table], table.shape[1]
+        if rows:
+            yield priced(*np.concatenate(held, axis=1))
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return counts.select("key", "n", ending.alias("ending")).repartition("ending").sortWithinPartitions("ending").select(
+        "key", "n").mapInArrow(price, "key long, cost double")
 
 
 def _columns(df: DataFrame) -> list[np.ndarray]:
@@ -235,9 +286,9 @@ def _columns(df: DataFrame) -> list[np.ndarray]:
 
 
 @cache
-def _model(sent: Broadcast) -> tuple[Model, HashTable, np.ndarray]:
-    grams, counts, words, logs = sent.value
-    return Model(grams, counts), HashTable(words), logs
+def _frequent(sent: Broadcast) -> tuple[HashTable, np.ndarray]:
+    words, logs = sent.value
+    return HashTable(words), logs
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -248,23 +299,27 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Null and empty texts have only an end; rows that repeat an id are scored each for itself; without any text to
     learn from, all bytes are equally likely; an empty table gives no rows.
     """
-    counts = stored(count_corpus(docs.where(learn)), "corpus-model")
-    totals = counts.where("length = 0").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    n_all, n_kinds = totals[0] or 0, totals[1]
-    n_bytes = counts.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where((F.col("length") > 0) & (F.col("n") * TRIE_SHARE >= n_bytes))
-    length, key, n = _columns(kept.select("length", "key", "n"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A row is in the same chunk whenever the documents are read.
+    texts = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learns"), F.pmod(
+        F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).alias("chunk"))
+    found = stored(count_chunks(texts), "chunk-sequences")
+    sequences = found.where("chunk >= 0")
+    costs = sequence_costs(stored(sequences.groupBy("key").agg(F.sum("n").alias("n")), "corpus-sequences"))
+    counts = stored(found.where("chunk < 0").groupBy("key").agg(F.sum("n").alias("n")).where("n > 0"), "corpus-words")
+    n_all, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = F.col("n") * WORD_SHARE >= n_all
-    words, word_n = _columns(counts.where((F.col("length") == 0) & (F.col("n") > 0) & frequent).select("key", "n"))
+    words, word_n = _columns(counts.where(frequent))
     scale = math.log10(n_all + 0.1 * (n_kinds + 1)) if n_all else 0.0
-    sent = docs.sparkSession.sparkContext.broadcast((
-        [key[length == d] for d in range(1, ORDER + 2)], [n[length == d] for d in range(1, ORDER + 2)],
-        words, np.log10(word_n + 0.1) - scale))
+    sent = docs.sparkSession.sparkContext.broadcast((words, np.log10(word_n + 0.1) - scale))
     unseen = -1.0 - scale
-    ship_library()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, table, logs = _model(sent)
+    def score(chunk: pa.Table, priced: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(scores(chunk.to_batches(), *[c.to_numpy() for c in priced.select(["key", "cost"]).columns]))
+
+    def scores(batches: list[pa.RecordBatch], keys: np.ndarray, costs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sequences = HashTable(keys)
+        table, logs = _frequent(sent)
         known: dict[bytes, float | int] = {}  # a word's log probability, or the hash of a rarer word
         end_at = table.find(np.zeros(1, np.int64))[0]
         end = float(logs[end_at]) if end_at >= 0 else unseen
@@ -274,7 +329,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 texts = [t.lower() for t in as_bytes(part.column(1))]
                 found = np.zeros(len(texts))
                 for grams, owner in _streams(texts):
-                    found += np.bincount(owner, model.costs(grams), len(texts))
+                    found += np.bincount(owner, costs[sequences.find(grams)], len(texts))
                 counted = [Counter(t.split()) for t in texts]
                 if len(known) > 500_000:
                     known.clear()
@@ -308,10 +363,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
+    scored = stored(texts.select("doc_id", "text", "chunk").groupBy("chunk").cogroup(
+        sequences.join(costs, "key").select("chunk", "key", "cost").groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>"
     ).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rarer = counts.where((F.col("length") == 0) & (F.col("n") > 0) & ~frequent).select(F.col("key").alias("rare"), "n")
+    rarer = counts.where(~frequent).select(F.col("key").alias("rare"), "n")
     more = scored.select("row", F.inline(F.arrays_zip("rare", "times"))).join(rarer, "rare").groupBy("row").agg(
         F.sum("times").alias("more_known"), F.sum(F.col("times") * (F.log10(F.col("n") + 0.1) + 1)).alias("more"))
     return scored.select("row", "doc_id", "n_tokens", "n_known", "base", "score").join(more, "row", "left").select(

@@ -243,6 +243,18 @@ def test_language_model(docs, empty):
     assert ppm.score_texts(docs, F.lit(False)).count() == docs.count()
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "CHUNK_BYTES", 1 << 20, raising=False)  # so that texts are scored in several chunks
+    texts = [words(i, 50_000) for i in range(12)] + ["Quixotic zephyrs vex", "quixotic zebras"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = [ppm._grams(np.frombuffer(b"\xff" * ppm.ORDER + lower(t) + b"\xff", np.uint8)) for t in texts]
+    seen = np.concatenate(grams[:-1])
+    counts = [np.unique(seen & (1 << 8 * d) - 1, return_counts=True) for d in range(1, ppm.ORDER + 2)]
+    model = ppm.Model([g for g, _ in counts], [n for _, n in counts])
+    scores = {r.doc_id: r.score for r in ppm.score_texts(docs, F.col("doc_id") != len(texts) - 1).collect()}
+    assert scores == {i: pytest.approx(model.costs(g).sum() / math.log(10)) for i, g in enumerate(grams)}
+
+
 def test_costs_are_those_of_a_distribution():
     text = np.frombuffer(b"\xff" * ppm.ORDER + b"abracadabra abrakadabra bracket" * 3 + b"\xff", np.uint8)
     grams = [np.unique(ppm._grams(text) & (1 << 8 * d) - 1, return_counts=True) for d in range(1, ppm.ORDER + 2)]
