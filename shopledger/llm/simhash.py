@@ -21,6 +21,8 @@ from shopledger.llm.texts import map_rows, ship_library, stored
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _PLANES = np.arange(8) * 256
+#: Fingerprints that are joined at once; a larger group is joined part by part.
+GROUP_ROWS = 1 << 18
 
 
 def simhash(text: bytes, shingle: int, seed: int = 42) -> int:
@@ -124,12 +126,12 @@ def trie_join(groups: np.ndarray, values: np.ndarray, budget: int, width: int =
     return forest.root
 
 
-def near_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints within ``distance`` bits, directly or through others.
+def near_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """choice, shared, fingerprint: groups in which all fingerprints within ``distance`` bits meet at least once.
 
-    A group yields a tree of links, not its pairs, so copies by the thousand give no more links than rows.
+    A group of more than GROUP_ROWS is cut into parts, and every two parts make a group of their own, so that no group
+    outgrows a task and each pair still meets.
     """
-    ship_library()
     blocks = distance + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in chosen)
@@ -137,6 +139,22 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
     keyed = prints.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "shared"))
+    large = keyed.groupBy("choice", "shared").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS).select(
+        "choice", "shared", F.ceil(2 * F.col("n") / GROUP_ROWS).alias("parts"))  # few: each stands for many rows
+    own, parts = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: part != own)
+    pairs = F.transform(others, lambda part: 1 + F.least(part, own) * parts + F.greatest(part, own))
+    return keyed.join(F.broadcast(large), ["choice", "shared"], "left").select(
+        "choice", "shared", "fingerprint", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair")).select(
+        (F.col("choice") + len(masks) * F.col("pair")).alias("choice"), "shared", "fingerprint")
+
+
+def near_links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints within ``distance`` bits, directly or through others.
+
+    A group yields a tree of links, not its pairs, so copies by the thousand give no more links than rows.
+    """
+    ship_library()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -165,7 +183,7 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
         if rows:
             yield linked(np.concatenate(held, axis=1))
 
-    return keyed.select("choice", "shared", "fingerprint").repartition("choice", "shared").sortWithinPartitions(
+    return near_groups(prints, distance).repartition("choice", "shared").sortWithinPartitions(
         "choice", "shared").mapInArrow(join, "a long, b long").distinct()
 
 

@@ -156,6 +156,18 @@ def test_trie_join_links_what_brute_force_links():
         assert simhash.trie_join(np.zeros(len(values), int), values, 4, width).tolist() == root
 
 
+def test_large_groups_of_fingerprints_are_joined_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 100, raising=False)
+    values = [1 << a | 1 << b for a in range(32) for b in range(a)]  # all agree in their upper half
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = simhash.near_links(prints, 4)
+    assert {r.component for r in components.connected_components(links).collect()} == {min(values)}
+    groups = simhash.near_groups(prints, 4)
+    assert groups.groupBy("choice", "shared").count().agg(F.max("count")).first()[0] < 200
+    pairs = groups.alias("a").join(groups.alias("b"), ["choice", "shared"]).select("a.fingerprint", F.col("b.fingerprint").alias("other"))
+    assert pairs.distinct().count() == len(values) ** 2
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
