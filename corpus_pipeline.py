@@ -3,9 +3,8 @@
 Each stage takes (spark, documents, folder of the tables beside them) and returns the documents it keeps, with all
 their columns; the last returns their token ids. ``run`` writes each stage's result before the next begins.
 
-A null or empty text has no words, so the first stage drops it. Rows that repeat a doc_id count as one document. Rows
-without a doc_id are judged by their own text and lines, but nothing can name them as a repeat or as contaminated, so
-those two stages keep them. Empty tables pass through all stages.
+A null or empty text has no words, so the first stage drops it. Every row is judged by its own text, also if it has no
+doc_id or repeats one; only shared lines are counted by document. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash
-from shopledger.llm.texts import free_name, stored
+from shopledger.llm.texts import free_name, stored, with_row_ids
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,11 +34,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    own = free_name(docs, "repeated_id")
-    repeated = stored(simhash.near_duplicates(docs, shingle=4, distance=4).groupBy(F.col("doc_id").alias(own)).agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("NOT first").select(own), "repeated-documents")
-    return docs.join(repeated, docs["doc_id"] == repeated[own], "left_anti")
+    """Of near-duplicate documents, keep the one with the smallest id; one without an id only if none has one."""
+    rows, row = with_row_ids(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=4, distance=4).select(
+        F.col("doc_id").alias(row), "component_id")
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(F.col(f"first.{row}").alias(row))
+    return rows.join(stored(first, "first-documents"), row, "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.texts import free_name, stored
+from shopledger.llm.texts import stored, with_row_ids
 
 #: The word offsets that each mask selects. Together they find every passage of 8 to 20 words with a fifth of its words
 #: replaced, wherever those are.
@@ -85,10 +85,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, win
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns as they were, whose document overlaps no benchmark item.
-
-    Rows without a doc_id stay, since overlaps are found by document.
-    """
-    own = free_name(docs, "overlapping")
-    found = stored(find_overlaps(docs, benchmark).select(F.col("doc_id").alias(own)).distinct(), "overlapping")
-    return docs.join(found, docs["doc_id"] == found[own], "left_anti")
+    """The rows of ``docs``, all columns as they were, whose text overlaps no benchmark item, whatever their doc_id."""
+    rows, row = with_row_ids(docs)
+    found = find_overlaps(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    overlapping = stored(found.select(F.col("doc_id").alias(row)).distinct(), "overlapping")
+    return rows.join(overlapping, row, "left_anti").select(docs.columns)

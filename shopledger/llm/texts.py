@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_ids(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, stored with a number for each row that stays the same whenever it is read, and that column's name."""
+    row = free_name(df, "row_id")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
 def stored(df: DataFrame, what: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, so that no later job repeats its work."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpus/{what}-{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopledger.llm import byte_bpe
@@ -56,6 +57,17 @@ def test_each_stage_drops_what_it_should(spark, folder):
             assert row == given[row.doc_id]
 
 
+def test_rows_without_an_own_id_are_judged_by_their_text(spark, folder):
+    copy, passage = words(75, 90), f"{words(76, 50)} {ITEM}"
+    rows = [(None, copy), (None, copy), (3, copy), (3, copy), (None, passage), (4, words(77, 90)), (4, passage), (None, words(78, 90))]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t), "", "") for i, t in rows], SCHEMA)
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, folder)
+    assert sorted(r.text for r in once.collect()) == sorted({t for _, t in rows})
+    assert [r.doc_id for r in once.where(F.col("text") == copy).collect()] == [3]
+    clean = corpus_pipeline.remove_benchmark_passages(spark, docs, folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if t != passage)
+
+
 def test_token_ids_of_all_kept_documents(spark, folder):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.ByteBPE(file.read()).rank
