@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopledger.functions.sequence import consecutive_rank
 from shopledger.operators import payables, posting, profit
 from shopledger.sources.sinks import export_json, read_batches, write_batch
 from shopledger.streaming.posting import current_alerts, write_alerts
@@ -77,6 +78,25 @@ def test_margins_by_hand(spark):
         (3, None, "Unknown", "uncategorized", d("1.00"), d("1.00"), 100.0, d("1.00"), d("1.00"), 100.0)]
 
 
+def test_products_of_equal_profit_are_numbered_in_many_buckets(spark, monkeypatch):
+    largest = []
+
+    def watched(df, order_col, name, bounds):
+        largest.append(df.groupBy(bounds).count().agg(F.max("count")).first()[0])
+        return consecutive_rank(df, order_col, name, bounds=bounds)
+
+    monkeypatch.setattr(profit, "consecutive_rank", watched)
+    gains = {i: max(0, i - 2000) for i in range(3000)}  # two thirds of the products earn nothing
+    lines = spark.createDataFrame(
+        [(i, Decimal(g), Decimal(1), None, None) for i, g in gains.items()],
+        "product_id long, total_amount decimal(18,2), qty decimal(18,3), purchase_rate decimal(18,2), margin decimal(18,2)")
+    lots = spark.createDataFrame([], "product_id long, purchase_rate decimal(18,2)")
+    products = spark.createDataFrame([(i, "Tea", "drinks") for i in gains], "product_id long, product_name string, category string")
+    got = profit.product_margins(lines, lots, products).orderBy("profit_rank").collect()
+    assert [(r.profit_rank, r.product_id) for r in got] == list(enumerate(sorted(gains, key=lambda i: (-gains[i], i)), 1))
+    assert largest[0] < 100
+
+
 def test_payables_by_hand(spark):
     day = dt.datetime(2025, 12, 1)
     bills = spark.createDataFrame(
