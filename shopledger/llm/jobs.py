@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import (
-    byte_bpe, decontamination, line_dedup, ppm, quality_model, quality_rules, sharding, simhash, token_files, url_rules,
+    byte_bpe, decontamination, importance, line_dedup, manifest, packing, ppm, quality_model, quality_rules, sharding,
+    simhash, token_files, url_rules,
 )
 from shopledger.session import output_dir
 
@@ -90,3 +91,33 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and place of each document."""
     return sharding.assign_shards(_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, by chance but so that their words resemble the benchmark's."""
+    return importance.draw_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the manifest, a fifth of them with upper-case letters of their text changed.
+
+    A changed document must not lead to the root, unless its text had no such letters.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    rest = ("doc_id", "source", "lang", "n_chars")
+    chosen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _table(spark, folder, "documents").withColumn("changed", F.when(chosen, F.translate("text", upper, upper.lower())))
+    rows = docs.select("doc_id", "source", manifest.row_hash(*rest, "text").alias("leaf"),
+                       F.when(chosen, manifest.row_hash(*rest, "changed")).alias("claimed"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    return manifest.prove_rows(manifest.build_manifest(rows)).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.fold_proof(F.coalesce("claimed", "leaf"), "proof").alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4,096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer, with_ids=False)
+    return packing.pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -10,7 +10,7 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,6 +83,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which the optimizer doesn't copy into each place that uses it."""
+    return F.explode(F.array(value))
+
+
 def with_row_ids(df: DataFrame) -> tuple[DataFrame, str]:
     """``df``, stored with a number for each row that stays the same whenever it is read, and that column's name."""
     row = free_name(df, "row_id")
