@@ -6,10 +6,12 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -89,9 +91,23 @@ def once(value: Column) -> Column:
 
 
 def with_row_ids(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df``, stored with a number for each row that stays the same whenever it is read, and that column's name."""
+    """``df`` with a name for each row that stays the same whenever it is read, and that column's name.
+
+    Rows read straight from files are named by file and place, which costs nothing; others are stored with numbers.
+    """
     row = free_name(df, "row_id")
-    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+    if df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):  # not all file formats tell a row's place
+            return df.select("*", F.concat_ws("-", F.xxhash64("_metadata.file_path"), "_metadata.row_index").alias(row)), row
+    return stored(df.withColumn(row, F.monotonically_increasing_id().cast("string")), "numbered-rows"), row
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``rows`` whose name is not in ``dropped``, which has each name once.
+
+    The list grows with the corpus, so it is never sent whole to every task.
+    """
+    return rows.join(dropped.select(row).hint("merge"), row, "left_anti")
 
 
 def stored(df: DataFrame, what: str) -> DataFrame:

@@ -208,6 +208,39 @@ def test_short_items_with_replaced_words_are_found(spark):
     assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
 
 
+def test_very_short_items_are_found_word_for_word(spark):
+    item = words(905, 5).split()
+    rows = [(1, f"{words(906, 30)} {' '.join(item)} {words(907, 30)}"), (2, " ".join([*item[:3], "other", item[4]])),
+            (3, " ".join(item[:4])), (4, " ".join(item))]
+    found = decontamination.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                          spark.createDataFrame([(1, " ".join(item)), (2, "two words")], "item_id long, text string"))
+    assert {(r.doc_id, r.start, r.n_words, r.n_equal) for r in found.collect()} == {(1, 30, 5, 5), (4, 0, 5, 5)}
+
+
+def test_overlaps_equal_a_comparison_at_every_place(spark):
+    rng = np.random.default_rng(12)
+    items = {i: [WORDS[k] for k in rng.integers(0, len(WORDS), n)] for i, n in enumerate((6, 9, 20, 33, 90))}
+    texts = {}
+    for d in range(60):
+        item = items[d % 5]
+        a, b = sorted(rng.integers(0, len(item) + 1, 2))
+        part = [w if rng.random() > 0.15 else "other" for w in item[a if d % 3 else 0:b if d % 3 else None]]
+        texts[d] = [WORDS[k] for k in rng.integers(0, len(WORDS), 25)] + part + [WORDS[k] for k in rng.integers(0, len(WORDS), 25)]
+    expected = {}
+    for d, text in texts.items():
+        for i, item in items.items():
+            n = min(len(item), 20)
+            for start in range(-len(item), len(text)):
+                equal = [0 <= start + k < len(text) and text[start + k] == w for k, w in enumerate(item)]
+                best = max(sum(equal[k:k + n]) for k in range(len(item) - n + 1))
+                if best >= (n if n < 8 else 0.8 * n):
+                    expected[d, i] = max(expected.get((d, i), (0, 0)), (best, start))
+    found = decontamination.find_overlaps(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.n_equal, r.start) for r in found} == expected
+
+
 def test_bpe_equals_the_tiktoken_library(spark, docs, empty, ranks):
     with open(ranks, "rb") as file:
         bpe = byte_bpe.ByteBPE(file.read())
