@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash
-from shopledger.llm.texts import free_name, stored, with_row_ids
+from shopledger.llm.texts import free_name, stored, with_row_ids, without_rows
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     rows, row = with_row_ids(docs)
     groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=4, distance=4).select(
         F.col("doc_id").alias(row), "component_id")
-    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")).select(F.col(f"first.{row}").alias(row))
-    return rows.join(stored(first, "first-documents"), row, "left_semi").select(docs.columns)
+    members = stored(groups.join(rows.select(row, "doc_id"), row), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    later = members.join(first.select(F.col(f"first.{row}").alias(row)).hint("merge"), row, "left_anti")
+    return without_rows(rows, stored(later.select(row), "later-documents"), row).select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
