@@ -310,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     n_all, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = F.col("n") * WORD_SHARE >= n_all
     words, word_n = _columns(counts.where(frequent))
-    scale = math.log10(n_all + 0.1 * (n_kinds + 1)) if n_all else 0.0
+    scale = math.log10(n_all + 0.1 * (n_kinds + 1))
     sent = docs.sparkSession.sparkContext.broadcast((words, np.log10(word_n + 0.1) - scale))
     unseen = -1.0 - scale
 

@@ -285,7 +285,9 @@ def test_language_model(docs, empty):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
         assert row.score < 0
     assert ppm.score_texts(empty, learn).count() == 0
-    assert ppm.score_texts(docs, F.lit(False)).count() == docs.count()
+    untrained = ppm.score_texts(docs, F.lit(False)).collect()
+    assert len(untrained) == docs.count()
+    assert {r.base_score for r in untrained} == {0.0}  # no token is likelier than another
 
 
 def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
