@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_join(facts: DataFrame, dimension: DataFrame, key: str, by: str, parts: int = 16) -> DataFrame:
-    """Inner join on ``key``, where some keys may hold a large share of ``facts``.
+def spread_join(facts: DataFrame, dimension: DataFrame, key: str | list[str], by: str, parts: int = 16,
+                how: str = "inner") -> DataFrame:
+    """Join on ``key``, where some keys may hold a large share of ``facts``.
 
     Rows of a key are dealt by ``by`` to ``parts`` tasks, each with its own copy of the narrow ``dimension`` row.
     """
-    part = "__part"
+    part, keys = "__part", [key] if isinstance(key, str) else key
     return facts.withColumn(part, F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")).join(
-        dimension.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [key, part]).drop(part)
+        dimension.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [*keys, part], how).drop(part)

@@ -42,6 +42,17 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The ids of the batches that ``write_batch`` has completed in a table, ascending, from their folder names alone."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return []
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(s.getPath().getName().removeprefix("batch_id=")) for s in files.listStatus(where)
+                  if s.getPath().getName().startswith("batch_id=") and files.exists(done(s.getPath(), "_SUCCESS")))
+
+
 def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 renames: dict[str, str] | None = None) -> None:
     """Export rows as JSON records with camelCase names (partition columns keep their names), replacing the

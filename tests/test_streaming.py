@@ -9,6 +9,8 @@ import pytest
 from shopledger.jobs import live, posting
 from shopledger.operators import inventory, posting as ops
 from shopledger.plans import posting as batch
+from shopledger.sources import key_index
+from shopledger.sources.sinks import batch_ids
 from shopledger.sources.tables import Ledger
 from tests.oracle import assert_same, duck
 
@@ -26,6 +28,11 @@ def test_live_aggregate_equals_batch_and_survives_rerun(spark, request, folder,
     assert_same(job(spark, path), duck(path), sql)
 
 
+def _opening(row):
+    """Whether a key belongs to the ledger's second half."""
+    return int(row[0] if row[1] is None else row[1].removeprefix("rct-")) >= 250
+
+
 def _split_folder(src, dst, parts):
     """A copy of ``src`` whose sale_requests are cut into ``parts`` files by seq, written oldest first."""
     os.makedirs(dst)
@@ -47,8 +54,8 @@ def _write(path, table, stamp):
     os.utime(path, (stamp, stamp))
 
 
-@pytest.mark.parametrize("source", ["sf0001", "odd"])
-def test_stream_posting_equals_batch_posting_across_restarts(spark, request, source, tmp_path):
+@pytest.mark.parametrize("source,compact_every", [("sf0001", 2), ("odd", 2), ("sf0001", 10)])
+def test_stream_posting_equals_batch_posting_across_restarts(spark, request, source, compact_every, tmp_path):
     sf0001 = request.getfixturevalue(source)
     folder = str(tmp_path / "tables")
     files = _split_folder(sf0001, folder, 4)
@@ -56,12 +63,26 @@ def test_stream_posting_equals_batch_posting_across_restarts(spark, request, sou
     for i, (path, table) in enumerate(files[:2]):
         _write(path, table, now + i)
     home = str(tmp_path / "stream")
-    live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1)
+    live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1, compact_every=compact_every)
     for i, (path, table) in enumerate(files[2:], start=2):
         _write(path, table, now + i)
-    streamed = live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1)
+    streamed = live.stream_sales_posting(spark, folder, home=home, max_files_per_trigger=1, compact_every=compact_every)
     expected = posting.post_sales_batch(spark, sf0001, target=str(tmp_path / "batch"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+    assert batch_ids(spark, f"{home}/posted/stock_snapshots") == ([1, 3] if compact_every == 2 else [])
+
+
+def test_keys_are_looked_up_in_their_own_folders(spark, tmp_path):
+    ledger = spark.createDataFrame([(i, f"RCT-{i} ") for i in range(500)] + [(1000, None)], "invoice_id long, invoice_no string")
+    key_index.add_keys(ledger.where("invoice_id >= 250"), str(tmp_path), key_index.OPENING)
+    for _ in range(2):  # adding a part again replaces it
+        key_index.add_keys(ledger.where("invoice_id < 250"), str(tmp_path), 4)
+    sales = spark.createDataFrame([(7, "rct-300"), (None, None)], "invId long, invoiceNo string")
+    found = key_index.find_keys(spark, str(tmp_path), sales, 5)
+    rows = [tuple(r) for r in found.collect()]
+    assert {(7, None), (None, "rct-300")} <= set(rows) and len(rows) < 60
+    assert "bucket#" in found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1]
+    assert {tuple(r) for r in key_index.find_keys(spark, str(tmp_path), sales, 4).collect()} == set(filter(_opening, rows))
 
 
 def test_live_low_stock_alerts_reflect_posted_sales(spark, sf0001, tmp_path):
