@@ -123,9 +123,9 @@ WHERE customer_id IN (SELECT customer_id FROM invoices
 
 
 def search_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Page 1 of the supplier directory search for 'ka'; the directory is derived from the supplier bills."""
-    return directory.search_suppliers(directory.suppliers_from_purchases(Ledger(spark, folder).purchases),
-                                      "ka", 1, 100)
+    """Page 1 of the supplier directory search for 'ka', with each supplier's bills."""
+    t = Ledger(spark, folder)
+    return directory.search_suppliers(t.suppliers, t.purchases, "ka", 1, 100)
 
 
 def export_invoice_summaries(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:

@@ -1,34 +1,41 @@
 """Catalogue maintenance jobs over the pending product edits. Each writes the resulting product table (and the
-report of edits that named no product) under the job output folder and returns the resulting view."""
+report of edits that named no product) under the job output folder and returns the resulting view. The table lies in a
+folder named after the input folder, so a rerun replaces it."""
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import maintenance
 from shopledger.session import output_dir
-from shopledger.sources.sinks import write_table
+from shopledger.sources.sinks import write_batch, write_table
 from shopledger.sources.tables import Ledger
 
 # The time stamped on products inserted by the shop's maintenance run.
 EDIT_NOW = dt.datetime(2025, 12, 31, 18, 0, 0)
 
 
-def _write(spark: SparkSession, job: str, target: str | None, tables: dict[str, DataFrame]) -> str:
-    target = target or output_dir(spark, job)
+def _write(spark: SparkSession, job: str, folder: str, target: str | None, tables: dict[str, DataFrame]) -> str:
+    target = target or output_dir(spark, job, hashlib.sha1(folder.encode()).hexdigest()[:16])
     for name, df in tables.items():
         write_table(df, f"{target}/{name}")
     return target
 
 
 def insert_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the inserted products as a new part of the catalogue; returns the new rows."""
+    """Append the inserted products to the product table; returns the new rows.
+
+    The table keeps the opening catalogue and the insertions in parts of their own, and a rerun replaces both.
+    """
     t = Ledger(spark, folder)
     new = maintenance.insert_products(t.products, t.product_edits, EDIT_NOW)
-    out = _write(spark, "insert_products", target, {"products": maintenance.append_products(t.products.limit(0), new)})
-    written = spark.read.parquet(f"{out}/products")
+    target = target or output_dir(spark, "insert_products", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    write_batch(t.products, f"{target}/products", 0)
+    write_batch(maintenance.append_products(t.products.limit(0), new), f"{target}/products", 1)
+    written = spark.read.parquet(f"{target}/products").where("batch_id = 1")
     return (new.select("seq", "product_id").join(written, "product_id")
             .select("seq", "product_id", "added_ts", "product_code", "product_name", "category", "barcode",
                     "purchase_cost", "sales_cost", "reorder_point"))
@@ -47,7 +54,7 @@ def update_products(spark: SparkSession, folder: str, target: str | None = None)
     """Apply the update edits (last per product wins); returns every product with a changed flag."""
     t = Ledger(spark, folder)
     updated, unknown = maintenance.update_products(t.products, t.product_edits)
-    out = _write(spark, "update_products", target, {"products": updated.drop("changed"), "unknown_ids": unknown})
+    out = _write(spark, "update_products", folder, target, {"products": updated.drop("changed"), "unknown_ids": unknown})
     written = spark.read.parquet(f"{out}/products")
     return written.join(updated.select("product_id", "changed"), "product_id").select(
         "product_id", "changed", "product_name", "category", "purchase_cost", "sales_cost", "reorder_point",
@@ -72,7 +79,7 @@ def delete_products(spark: SparkSession, folder: str, target: str | None = None)
     """Hard-delete the products named by delete edits; returns the remaining products."""
     t = Ledger(spark, folder)
     remaining, unknown = maintenance.delete_products(t.products, t.product_edits)
-    out = _write(spark, "delete_products", target, {"products": remaining, "unknown_ids": unknown})
+    out = _write(spark, "delete_products", folder, target, {"products": remaining, "unknown_ids": unknown})
     return spark.read.parquet(f"{out}/products").select("product_id", "product_name")
 
 
@@ -86,7 +93,5 @@ def apply_product_edits(spark: SparkSession, folder: str, target: str | None = N
     """Merge the whole edit log in order; returns the resulting product table."""
     t = Ledger(spark, folder)
     merged = maintenance.apply_product_edits(t.products, t.product_edits, EDIT_NOW)
-    out = _write(spark, "apply_product_edits", target, {"products": merged.products, "rejected": merged.rejected})
+    out = _write(spark, "apply_product_edits", folder, target, {"products": merged.products, "rejected": merged.rejected})
     return spark.read.parquet(f"{out}/products")
-
-

@@ -35,7 +35,11 @@ def merged_sales(survivors: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def with_surviving_ids(invoices: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The invoices, each under its customer's surviving id; unknown customers keep theirs."""
-    moved = survivors.where("customer_id <> surviving_id").select("customer_id", "surviving_id")
-    return invoices.join(moved, "customer_id", "left").withColumn(
-        "customer_id", F.coalesce("surviving_id", "customer_id")).select(*invoices.columns)
+    """The invoices, each under its customer's surviving id; unknown customers keep theirs.
+
+    Walk-in sales, most of all, have the id 0 or none. They never move and stay out of the join.
+    """
+    moved = survivors.where("customer_id <> surviving_id AND customer_id <> 0").select("customer_id", "surviving_id")
+    walk_in = F.coalesce("customer_id", F.lit(0)) == 0
+    return invoices.where(~walk_in).join(moved, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("surviving_id", "customer_id")).select(*invoices.columns).unionByName(invoices.where(walk_in))

@@ -1,8 +1,7 @@
-"""The supplier directory.
+"""The supplier directory: the register's entries with what the shop has been billed.
 
-The shop's bills name their supplier as free text, in several spellings, and the tables carry no separate
-supplier register. The directory is therefore derived from the bills: spellings equal after trimming and
-lower-casing form one supplier, shown under its smallest spelling, with its billing history.
+Bills name their supplier as free text, in several spellings and without an id. Spellings equal after trimming and
+lower-casing are one supplier.
 """
 
 from __future__ import annotations
@@ -11,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import money, sum0
-from shopledger.functions.text import clean_key, contains_ci, strip_ws
+from shopledger.functions.text import clean_key, strip_ws
+from shopledger.operators.listings import directory_page, matching
 
-SUPPLIER_COLUMNS = ["supplier_key", "supplier_name", "bill_count", "total_billed", "unpaid_bills",
-                    "first_purchase_ts", "last_purchase_ts"]
+SUPPLIER_COLUMNS = ["supplier_id", "supplier_name", "contact_no", "email", "address", "city", "state", "country",
+                    "added_ts"]
 
 
 def suppliers_from_purchases(purchases: DataFrame) -> DataFrame:
@@ -31,12 +31,20 @@ def suppliers_from_purchases(purchases: DataFrame) -> DataFrame:
         F.max("purchase_ts").alias("last_purchase_ts"))
 
 
-def search_suppliers(suppliers: DataFrame, term: str | None = None, page: int = 1, page_size: int = 100) -> DataFrame:
-    """A page of suppliers whose name contains ``term`` ignoring case (all when empty), ordered by key, each
-    with the number of matches before paging."""
-    if page < 1 or page_size < 1:
-        raise ValueError("page and page_size start at 1")
-    matches = suppliers if not term else suppliers.where(contains_ci(F.col("supplier_name"), term))
-    total = matches.agg(F.count(F.lit(1)))
-    return (matches.select(*SUPPLIER_COLUMNS).orderBy("supplier_key").offset((page - 1) * page_size)
-            .limit(page_size).withColumn("total_matches", total.scalar()))
+def search_suppliers(suppliers: DataFrame, purchases: DataFrame, term: str | None = None, page: int = 1,
+                     page_size: int = 100) -> DataFrame:
+    """A page (id descending) of suppliers whose name, phone or email contains ``term`` ignoring case, with the number of
+    matches; an empty term matches everyone. Each has the bills under its name: bill_count, total_billed, unpaid_bills
+    and last_purchase_ts."""
+    found = directory_page(matching(suppliers, ["supplier_name", "contact_no", "email"], term), "supplier_id", page,
+                           page_size, SUPPLIER_COLUMNS).withColumn("supplier_key", clean_key(F.col("supplier_name")))
+    named = purchases.withColumn("supplier_key", clean_key(F.col("supplier_name"))).join(
+        found.select("supplier_key"), "supplier_key", "left_semi")
+    bills = suppliers_from_purchases(named).select(
+        "supplier_key", "bill_count", "total_billed", "unpaid_bills", "last_purchase_ts")
+    none = F.lit(0).cast("bigint")
+    return found.join(bills, "supplier_key", "left").select(
+        *SUPPLIER_COLUMNS, F.coalesce("bill_count", none).alias("bill_count"),
+        money(F.coalesce("total_billed", F.lit(0))).alias("total_billed"),
+        F.coalesce("unpaid_bills", none).alias("unpaid_bills"), "last_purchase_ts", "total_matches").orderBy(
+        F.col("supplier_id").desc())

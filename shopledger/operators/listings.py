@@ -92,7 +92,8 @@ def matching(df: DataFrame, columns: list[str], term: str | None) -> DataFrame:
 CUSTOMER_SEARCH_COLUMNS = ["customer_name", "contact_no", "email"]
 
 
-def _directory_page(matches: DataFrame, id_col: str, page: int, page_size: int, columns: list[str]) -> DataFrame:
+def directory_page(matches: DataFrame, id_col: str, page: int, page_size: int, columns: list[str]) -> DataFrame:
+    """One page of ``matches``, highest id first, with the number of all matches."""
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     total = matches.agg(F.count(F.lit(1)))
@@ -103,7 +104,7 @@ def _directory_page(matches: DataFrame, id_col: str, page: int, page_size: int,
 def search_customers(customers: DataFrame, term: str | None = None, page: int = 1, page_size: int = 100) -> DataFrame:
     """A page (id descending) of customers whose name, phone or email contains ``term`` ignoring case, with the
     number of matches; an empty term matches everyone."""
-    return _directory_page(matching(customers, CUSTOMER_SEARCH_COLUMNS, term), "customer_id", page, page_size,
+    return directory_page(matching(customers, CUSTOMER_SEARCH_COLUMNS, term), "customer_id", page, page_size,
                            CUSTOMER_COLUMNS)
 
 

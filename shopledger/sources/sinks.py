@@ -53,6 +53,11 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
                   if s.getPath().getName().startswith("batch_id=") and files.exists(done(s.getPath(), "_SUCCESS")))
 
 
+def read_parts(spark: SparkSession, path: str, ids: list[int]) -> DataFrame | None:
+    """Some batches of a table that ``write_batch`` wrote, without a look at the others; None for no ids."""
+    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in ids]) if ids else None
+
+
 def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 renames: dict[str, str] | None = None) -> None:
     """Export rows as JSON records with camelCase names (partition columns keep their names), replacing the

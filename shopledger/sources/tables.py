@@ -77,6 +77,10 @@ TABLE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("customer_id", "bigint"), ("customer_name", "string"), ("contact_no", "string"), ("email", "string"),
         ("address", "string"), ("city", "string"), ("state", "string"), ("country", "string"), ("added_ts", TS),
     ],
+    "suppliers": [
+        ("supplier_id", "bigint"), ("supplier_name", "string"), ("contact_no", "string"), ("email", "string"),
+        ("address", "string"), ("city", "string"), ("state", "string"), ("country", "string"), ("added_ts", TS),
+    ],
     "users": [
         ("user_id", "string"), ("name", "string"), ("user_type", "string"), ("email", "string"),
         ("contact_no", "string"), ("joined_ts", TS), ("active", "string"), ("payroll_type", "string"),

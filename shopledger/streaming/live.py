@@ -50,10 +50,10 @@ def product_sales_updates(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("line_count")))
 
 
-def start_changelog(updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                    processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate into a changelog folder, restartable from ``checkpoint``."""
-    writer = (updates.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+def start_changelog(updates: DataFrame, sink: str, checkpoint: str, keys: list[str], available_now: bool = True,
+                    processing_time: str | None = None, name: str | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Run a streaming aggregate with one row per ``keys`` into a changelog folder, restartable from ``checkpoint``."""
+    writer = (updates.writeStream.outputMode("update").foreachBatch(changelog_writer(sink, keys, compact_every))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)

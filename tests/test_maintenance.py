@@ -46,3 +46,12 @@ def test_merge_equals_one_edit_at_a_time(spark, request, folder, tmp_path):
             assert got[pid][c] == row[c], (pid, c)
     reported = spark.read.parquet(str(tmp_path / "merged" / "rejected")).collect()
     assert sorted(r["seq"] for r in reported) == sorted(rejected)
+
+
+def test_inserted_products_join_the_table_once(spark, odd, tmp_path):
+    for _ in range(2):
+        new = {r.product_id for r in jobs.insert_products(spark, odd, str(tmp_path)).collect()}
+    old = [r["product_id"] for r in pq.read_table(os.path.join(odd, "products.parquet")).to_pylist()]
+    table = spark.read.parquet(f"{tmp_path}/products")
+    assert sorted(r.product_id for r in table.collect()) == sorted([*old, *new])
+    assert new and min(new) > max(old)

@@ -12,6 +12,7 @@ from shopledger.plans import posting as batch
 from shopledger.sources import key_index
 from shopledger.sources.sinks import batch_ids
 from shopledger.sources.tables import Ledger
+from shopledger.streaming import changelog
 from tests.oracle import assert_same, duck
 
 AGGREGATES = [(live.live_daily_sales, live.LIVE_DAILY_SALES_SQL),
@@ -105,7 +106,18 @@ def test_live_daily_sales_with_a_lateness_bound(spark, sf001, tmp_path):
     from shopledger.streaming.changelog import latest
 
     updates = streams.daily_sales_updates(stream_table(spark, "invoices", sf001), lateness="3650 days")
-    query = streams.start_changelog(updates, str(tmp_path / "log"), str(tmp_path / "cp"))
+    query = streams.start_changelog(updates, str(tmp_path / "log"), str(tmp_path / "cp"), ["sale_date"])
     query.awaitTermination()
     got = latest(spark, str(tmp_path / "log"), ["sale_date"])
     assert_same(got, duck(sf001), live.LIVE_DAILY_SALES_SQL)
+
+
+def test_changelog_is_read_from_its_last_snapshot(spark, tmp_path):
+    write = changelog.changelog_writer(str(tmp_path / "log"), ["k"], compact_every=3)
+    for i in range(8):
+        write(spark.createDataFrame([(i % 4, i), (9, -i)], "k int, v int"), i)
+    write(spark.createDataFrame([(3, 7), (9, -7)], "k int, v int"), 7)  # a replayed micro-batch
+    got = changelog.latest(spark, str(tmp_path / "log"), ["k"])
+    assert sorted(map(tuple, got.collect())) == [(0, 4), (1, 5), (2, 6), (3, 7), (9, -7)]
+    read = {part.rpartition("/batch_id=")[2].partition("/")[0] for part in got.inputFiles()}
+    assert read == {"5", "6", "7"}  # the snapshot after the sixth one, and two since
