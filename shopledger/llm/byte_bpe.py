@@ -40,6 +40,8 @@ _UNUSUAL = (r"[\x00\t\r\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{
 _REMEMBERED = 400_000
 #: Texts encoded together.
 STEP = 2048
+#: Fewer words of a length are merged one by one.
+_FEW = 8
 _NONE = np.iinfo(np.int64).max
 
 
@@ -107,6 +109,7 @@ class ByteBPE:
         self.pairs = np.array(sorted(pairs) + [_NONE], np.int64)
         self.merged = np.array([pairs[p] for p in sorted(pairs)] + [0], np.int64)
         self.byte = np.array([self.rank[bytes([b])] for b in range(256)], np.int64)
+        self.pair_rank: dict[int, int] | None = None  # the same pairs, for words merged one by one
         self.pieces = PieceCache(self._encode_pieces)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -125,10 +128,47 @@ class ByteBPE:
             step = max(1, (1 << 18) // width)
             for start in range(0, len(members), step):
                 chosen = members[start:start + step]
+                if len(chosen) < _FEW:
+                    for i in chosen:
+                        out[i] = self._merge_one(words[i], width)
+                    continue
                 for i, ids in zip(chosen, self._merge_rows([words[i] for i in chosen], width)):
                     out[i] = ids
         return out
 
+    def _merge_one(self, word: bytes, width: int) -> np.ndarray:
+        """One word by itself: the same tree in plain lists, without the cost of an array operation for each merge."""
+        if self.pair_rank is None:
+            self.pair_rank = dict(zip(self.pairs[:-1].tolist(), self.merged[:-1].tolist()))
+        size, shift, rank = len(word), width.bit_length(), self.pair_rank
+        token = [*self.byte[np.frombuffer(word, np.uint8)].tolist(), -1]  # what stands at place -1 and behind the end: no neighbour
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        tree = [_NONE] * (2 * width)
+        for place in range(size - 1):
+            if (found := rank.get(token[place] << 32 | token[place + 1])) is not None:
+                tree[width + place] = found << shift | place
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while (best := tree[1]) != _NONE:
+            at = best & (1 << shift) - 1
+            gone, left = after[at], before[at]
+            right = after[gone]
+            token[at], token[gone], after[at] = best >> shift, -1, right
+            before[right] = at
+            for place, other in ((gone, size), (at, right), (left, at)):
+                if place < 0:
+                    continue
+                found = rank.get(token[place] << 32 | token[other]) if token[place] >= 0 and token[other] >= 0 else None
+                node = width + place
+                tree[node] = _NONE if found is None else found << shift | place
+                while node > 1:
+                    node >>= 1
+                    low = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == low:
+                        break
+                    tree[node] = low
+        return np.array([t for t in token[:size] if t >= 0], np.int64)
+
     def _merge_rows(self, words: list[bytes], width: int) -> Iterator[np.ndarray]:
         n, shift = len(words), width.bit_length()
         size = np.fromiter(map(len, words), np.int64, n)

@@ -25,6 +25,8 @@ from shopledger.llm.texts import as_bytes, free_name, map_rows, ship_library, st
 
 #: Filters sent to the tasks at once hold this many bytes at most; more shards go in further blocks.
 BLOCK_BYTES = 64 << 20
+#: Lines in one filter, about, before there are more shards.
+SHARD_LINES = 500_000
 _KEY = struct.Struct(">qq")
 
 
@@ -146,11 +148,15 @@ def _change_filters(filters: DataFrame | None, changes: DataFrame, shards: int)
         change, schema)
 
 
-def index_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shards: int = 64) -> LineIndex:
-    """The index of all lines with ``min_chars`` code points or more; filters hold those in ``min_docs`` documents."""
+def index_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, shards: int | None = None) -> LineIndex:
+    """The index of all lines with ``min_chars`` code points or more; filters hold those in ``min_docs`` documents.
+
+    Each task fills the filter of one shard. There are 64 ``shards``, or more if that would give one over SHARD_LINES.
+    """
     references = stored(_references(docs, min_chars), "line-references")
     counts = stored(_count(references), "line-counts")
     often = counts.where(F.col("n_docs") >= min_docs).withColumn("added", F.lit(True))
+    shards = shards or max(64, often.count() // SHARD_LINES + 1)
     return LineIndex(references, counts, stored(_change_filters(None, often, shards), "line-filters"), min_docs,
                      min_chars, shards)
 

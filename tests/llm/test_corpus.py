@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -257,6 +258,18 @@ def test_bpe_equals_the_tiktoken_library(spark, docs, empty, ranks):
     assert byte_bpe.round_trips(empty, ranks).count() == 0
 
 
+def test_single_words_merge_like_many(ranks):
+    with open(ranks, "rb") as file:
+        bpe = byte_bpe.ByteBPE(file.read())
+    rng = np.random.default_rng(6)
+    many = ["".join(WORDS[i] for i in rng.integers(0, len(WORDS), n)).encode() for n in rng.integers(1, 60, 300)]
+    assert [bpe._merge_one(w, max(2, 1 << (len(w) - 1).bit_length())).tolist() for w in many] == [
+        ids.tolist() for ids in bpe.merge(many)]
+    start = time.process_time()
+    assert b"".join(bpe.token[i] for i in bpe.merge([b"word" * 20_000])[0]) == b"word" * 20_000
+    assert time.process_time() - start < 30
+
+
 def test_token_files(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(docs, path, f"{tmp_path}/tokens")
