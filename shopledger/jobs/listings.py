@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import directory, listings
+from shopledger.operators import directory, listings, search_index
 from shopledger.session import output_dir
 from shopledger.sources.sinks import export_json
 from shopledger.sources.tables import Ledger
@@ -36,6 +36,13 @@ def search_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return listings.search_invoices(Ledger(spark, folder).invoices, "walk")
 
 
+def search_invoices_by_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The same search through an index of text pieces, which is written first; later searches can read it again."""
+    target = target or output_dir(spark, "search_index", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    search_index.build_search_index(Ledger(spark, folder).invoices, target)
+    return search_index.search_with_index(spark, target, "walk")
+
+
 SEARCH_INVOICES_SQL = f"""
 SELECT {_SUMMARY} FROM invoices
 WHERE COALESCE(invoice_no ILIKE '%walk%', false) OR COALESCE(customer_name ILIKE '%walk%', false)

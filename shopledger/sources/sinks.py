@@ -27,6 +27,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def store_by_invoice(df: DataFrame, table: str, path: str | None = None, buckets: int = 64, date_col: str | None = None) -> None:
+    """Save ``df`` as the catalogue table ``table`` with its rows dealt to ``buckets`` by invoice_id, replacing it.
+
+    Tables with equally many buckets join on invoice_id without a shuffle. With ``date_col`` they are also cut into
+    folders by month, so that period reports skip the others. ``path`` is where the files go, if not to the warehouse.
+    """
+    if date_col:
+        df = df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
+    # Each task holds whole buckets, so that a bucket is one file in each folder.
+    writer = df.repartition(buckets, "invoice_id").write.mode("overwrite").bucketBy(buckets, "invoice_id").sortBy("invoice_id")
+    if date_col:
+        writer = writer.partitionBy("month").option("partitionOverwriteMode", "static")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch to its own folder of a table partitioned by ``batch_id``, replacing all that was there, so a
     batch without rows leaves none of an earlier attempt."""

@@ -129,9 +129,12 @@ def read_table(spark: SparkSession, name: str, source: str, fmt: str = "parquet"
                options: dict[str, str] | None = None) -> DataFrame:
     """Typed scan of one table.
 
-    ``source`` is a folder holding ``<name>.parquet`` (a file or a folder of files) for file formats, or a
-    table name for ``fmt='jdbc'`` (pass url, partitionColumn and bounds in ``options`` to read in parallel).
+    ``source`` is a folder holding ``<name>.parquet`` (a file or a folder of files) for file formats, a database of
+    catalogue tables for ``fmt='catalog'``, or a table name for ``fmt='jdbc'`` (pass url, partitionColumn and bounds in
+    ``options`` to read in parallel).
     """
+    if fmt == "catalog":
+        return conform(spark.table(f"{source}.{name}"), name)
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "jdbc":
         df = reader.option("dbtable", source).load()
@@ -175,6 +178,8 @@ class Ledger:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table, for reports whose inputs are optional."""
+        if self.fmt == "catalog":
+            return self.spark.catalog.tableExists(f"{self.folder}.{name}")
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -21,6 +21,7 @@ def spark():
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "shopledger.output.dir": f"{scratch}/output",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
