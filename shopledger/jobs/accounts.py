@@ -76,3 +76,54 @@ WITH k AS (SELECT customer_id, regexp_replace(contact_no, '[^0-9]', '', 'g') AS
            FROM s LEFT JOIN invoices i ON i.customer_id = s.customer_id GROUP BY 1)
 SELECT customer_id, surviving_id, registrations, invoice_count, total_sales FROM s JOIN b USING (surviving_id)
 """
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each month come back in later months."""
+    return customers.retention(Ledger(spark, folder).invoices)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH i AS (SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, COALESCE(grand_total, 0) AS total
+           FROM invoices WHERE customer_id <> 0 AND invoice_ts IS NOT NULL),
+     c AS (SELECT customer_id, MIN(month) AS cohort_month FROM i GROUP BY 1),
+     n AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM c GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_later, cohort_customers,
+       COUNT(DISTINCT customer_id) AS active_customers, COUNT(DISTINCT customer_id) / cohort_customers AS retention,
+       SUM(total) AS sales
+FROM i JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_customers
+"""
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's scores for how recently, how often and for how much they bought in 2025."""
+    return customers.value_scores(Ledger(spark, folder).invoices, "2025-01-01", "2026-01-01")
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH c AS (SELECT customer_id, CAST(MAX(invoice_ts) AS DATE) AS last_purchase, COUNT(*) AS invoice_count,
+                  COALESCE(SUM(grand_total), 0) AS total_sales
+           FROM invoices WHERE customer_id <> 0 AND invoice_ts >= '2025-01-01' AND invoice_ts < '2026-01-01' GROUP BY 1)
+SELECT *, 1 + 5 * (RANK() OVER (ORDER BY last_purchase) - 1) // COUNT(*) OVER (),
+       1 + 5 * (RANK() OVER (ORDER BY invoice_count) - 1) // COUNT(*) OVER (),
+       1 + 5 * (RANK() OVER (ORDER BY total_sales) - 1) // COUNT(*) OVER ()
+FROM c
+"""
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer, learnt from all sales before December 2025."""
+    t = Ledger(spark, folder)
+    return customers.recommend_products(t.invoices, t.invoice_lines, t.products, "2025-12-01")
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id
+           FROM invoices JOIN invoice_lines USING (invoice_id) JOIN products USING (product_id)
+           WHERE customer_id <> 0 AND invoice_ts < '2025-12-01'),
+     n AS (SELECT product_id, COUNT(customer_id) AS buyers FROM products LEFT JOIN b USING (product_id) GROUP BY 1),
+     free AS (SELECT customer_id, product_id, buyers FROM (SELECT DISTINCT customer_id FROM b), n
+              WHERE (customer_id, product_id) NOT IN (SELECT (customer_id, product_id) FROM b))
+SELECT customer_id, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) AS rank, product_id
+FROM free QUALIFY rank <= 10
+"""

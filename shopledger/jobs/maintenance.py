@@ -95,3 +95,13 @@ def apply_product_edits(spark: SparkSession, folder: str, target: str | None = N
     merged = maintenance.apply_product_edits(t.products, t.product_edits, EDIT_NOW)
     out = _write(spark, "apply_product_edits", folder, target, {"products": merged.products, "rejected": merged.rejected})
     return spark.read.parquet(f"{out}/products")
+
+
+def product_change_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every version of every product with all its columns; returns the versions' names, categories and prices."""
+    t = Ledger(spark, folder)
+    out = _write(spark, "product_change_history", folder, target, {
+        "versions": maintenance.product_versions(t.products, t.product_edits, EDIT_NOW)})
+    return spark.read.parquet(f"{out}/versions").select(
+        "product_id", "version_no", "from_seq", "to_seq", "product_name", "category", "purchase_cost", "sales_cost",
+        "reorder_point")

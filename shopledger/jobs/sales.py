@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopledger.operators import facts
 from shopledger.operators import sales as ops
 from shopledger.sources.tables import Ledger
 
@@ -116,3 +117,21 @@ FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id JOIN cats c
 WHERE i.invoice_ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def monthly_vat(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxable amount and VAT per month and rate, for the tax return."""
+    t = Ledger(spark, folder)
+    return facts.monthly_vat(t.invoice_lines, t.invoices)
+
+
+MONTHLY_VAT_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM invoice_lines),
+     i AS (SELECT invoice_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month,
+                  lower(regexp_replace(tax_type, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS tax FROM invoices)
+SELECT month, vat_pct,
+       SUM(COALESCE(total_amount, 0) - CASE WHEN tax = 'exclusive' THEN 0 ELSE COALESCE(vat, 0) END) AS taxable_amount,
+       SUM(COALESCE(vat, 0)) AS vat, COUNT(*) AS line_count,
+       COUNT(*) FILTER (vat_pct > 0 AND vat IS NULL) AS lines_without_vat
+FROM l JOIN i USING (invoice_id) GROUP BY 1, 2
+"""

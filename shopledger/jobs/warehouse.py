@@ -1,10 +1,14 @@
-"""Storing the ledger as catalogue tables that join without a shuffle."""
+"""Storing the ledger for analysts: as catalogue tables that join without a shuffle, and as one table of sold lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
 
-from shopledger.sources.sinks import store_by_invoice
+from pyspark.sql import DataFrame, SparkSession
+
+from shopledger.operators import facts
+from shopledger.session import output_dir
+from shopledger.sources.sinks import store_by_invoice, write_table
 from shopledger.sources.tables import Ledger
 
 #: The tables that are joined by invoice, and what dates their rows. Lines have no date of their own.
@@ -25,3 +29,28 @@ def store_ledger(spark: SparkSession, folder: str, database: str, buckets: int =
         if ledger.has(name):
             ledger.table(name).write.mode("overwrite").saveAsTable(f"{database}.{name}")
     return Ledger(spark, database, fmt="catalog")
+
+
+def load_sales_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every sold line, in one folder for each day, and the lines of unknown invoices apart; returns the former.
+
+    A repeated load replaces both tables.
+    """
+    t = Ledger(spark, folder)
+    target = target or output_dir(spark, "load_sales_warehouse", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    sold = facts.sales_facts(t.invoice_lines, t.invoices, t.products)
+    write_table(sold.hint("rebalance", "sale_day"), f"{target}/sales", partition_by=["sale_day"], whole=True)
+    write_table(facts.lines_without_invoice(t.invoice_lines, t.invoices), f"{target}/set_aside")
+    return spark.read.schema(sold.schema).parquet(f"{target}/sales").select(sold.columns)
+
+
+LOAD_SALES_WAREHOUSE_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM invoice_lines),
+     p AS (SELECT product_id, product_name, lower(regexp_replace(category, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS k
+           FROM products)
+SELECT line_id, invoice_id, CAST(invoice_ts AS DATE) AS sale_day, customer_id, salesman_id, l.product_id,
+       COALESCE(product_name, 'Unknown') AS product_name, COALESCE(NULLIF(k, ''), 'uncategorized') AS category_key,
+       COALESCE(qty, 0) AS qty, COALESCE(total_amount, 0) AS revenue,
+       CAST(total_amount - qty * COALESCE(purchase_rate, 0) AS DECIMAL(18,2)) AS profit
+FROM l JOIN invoices USING (invoice_id) LEFT JOIN p ON p.product_id = l.product_id
+"""

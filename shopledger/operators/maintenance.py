@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.periods import Moment, ts_lit
-from shopledger.functions.sequence import consecutive_rank
+from shopledger.functions.sequence import bucket_bounds, bucket_of, consecutive_rank
 from shopledger.sources.tables import PRODUCT_EDITABLE, TABLE_SCHEMAS
 
 EDITABLE = [c for c, _ in PRODUCT_EDITABLE]
@@ -77,13 +77,12 @@ class Merge:
     rejected: DataFrame   # (seq, action, product_id) of updates and deletes that named no product at their time
 
 
-def apply_product_edits(products: DataFrame, edits: DataFrame, now: Moment) -> Merge:
-    """Apply inserts, updates and deletes in seq order.
+def _judge(products: DataFrame, inserted: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The updates and deletes, each with ``acts``, and the delete_seq of every deleted product.
 
-    An update or delete acts only if its product exists at that moment: it was in the table or inserted by an
-    earlier edit, and not deleted by an earlier edit. Everything else is reported and changes nothing.
+    An edit acts only if its product exists at that moment: it was in the table or inserted by an earlier edit, and not
+    deleted by an earlier edit.
     """
-    inserted = insert_products(products, edits, now)
     existing = products.select("product_id", F.lit(None).cast("bigint").alias("created_seq"))
     born = (existing.unionByName(inserted.select("product_id", F.col("seq").alias("created_seq")))
             .withColumn("known", F.lit(True)))
@@ -93,11 +92,45 @@ def apply_product_edits(products: DataFrame, edits: DataFrame, now: Moment) -> M
                           & (F.col("created_seq").isNull() | (F.col("created_seq") < F.col("seq")))))
     first_delete = (events.where(F.col("alive") & (F.col("action") == "delete"))
                     .groupBy("product_id").agg(F.min("seq").alias("delete_seq")))
-    checked = events.join(first_delete, "product_id", "left").withColumn(
-        "acts", F.col("alive") & (F.col("delete_seq").isNull() | (F.col("seq") <= F.col("delete_seq"))))
+    return events.join(first_delete, "product_id", "left").withColumn(
+        "acts", F.col("alive") & (F.col("delete_seq").isNull() | (F.col("seq") <= F.col("delete_seq")))), first_delete
+
+
+def apply_product_edits(products: DataFrame, edits: DataFrame, now: Moment) -> Merge:
+    """Apply inserts, updates and deletes in seq order. Edits whose product does not exist at that moment are reported
+    and change nothing."""
+    inserted = insert_products(products, edits, now)
+    checked, first_delete = _judge(products, inserted, edits)
     rejected = checked.where(~F.col("acts")).select("seq", "action", "product_id")
     acting_updates = checked.where(F.col("acts") & (F.col("action") == "update")).select("seq")
     changes = last_updates(edits.join(acting_updates, "seq", "left_semi"))
     table = append_products(products, inserted).join(first_delete, "product_id", "left_anti")
     return Merge(_replace(table, changes).drop("changed"), rejected)
 
+
+def product_versions(products: DataFrame, edits: DataFrame, now: Moment) -> DataFrame:
+    """Every version that each product had while the edits were applied in seq order, with all product columns.
+
+    ``from_seq`` is the edit that began a version (NULL for the given catalogue) and ``to_seq`` the one that ended it
+    (NULL for those that remain). Versions are numbered by cutting the log into stretches, so that the many edits of one
+    product are sorted by several tasks.
+    """
+    inserted = insert_products(products, edits, now)
+    checked, first_delete = _judge(products, inserted, edits)
+    first = products.select(F.lit(None).cast("bigint").alias("from_seq"), *PRODUCT_COLUMNS).unionByName(
+        inserted.select(F.col("seq").alias("from_seq"), *PRODUCT_COLUMNS))
+    updates = edits.drop("product_id").join(
+        checked.where(F.col("acts") & (F.col("action") == "update")).select("seq", "product_id"), "seq").join(
+        first.select("product_id", "added_ts", "stock"), "product_id")
+    versions = first.unionByName(updates.select(F.col("seq").alias("from_seq"), *PRODUCT_COLUMNS)).withColumn(
+        "stretch", bucket_of(F.col("from_seq"), bucket_bounds(edits, "seq")))
+
+    in_order = Window.partitionBy("product_id").orderBy("stretch")
+    stretches = versions.groupBy("product_id", "stretch").agg(F.count("*").alias("n"), F.min("from_seq").alias("starts")).select(
+        "product_id", "stretch", (F.sum("n").over(in_order) - F.col("n")).alias("earlier"),
+        F.lead("starts").over(in_order).alias("next_starts")).join(first_delete, "product_id", "left")
+    within = Window.partitionBy("product_id", "stretch").orderBy(F.col("from_seq").asc_nulls_first())
+    return versions.withColumn("place", F.row_number().over(within)).withColumn(
+        "next_seq", F.lead("from_seq").over(within)).join(stretches, ["product_id", "stretch"]).select(
+        (F.col("earlier") + F.col("place")).alias("version_no"), "from_seq",
+        F.coalesce("next_seq", "next_starts", "delete_seq").alias("to_seq"), *PRODUCT_COLUMNS)

@@ -18,12 +18,12 @@ def camel_case(name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", whole: bool = False) -> None:
     """Write ``df`` to ``path``. With ``partition_by`` and mode overwrite only the partitions present in
-    ``df`` are replaced, so writing one batch never touches another batch's files."""
+    ``df`` are replaced, so writing one batch never touches another batch's files, unless ``df`` is the ``whole`` table."""
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.save(path)
 
 
