@@ -10,6 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.joins import spread_join
+
 _VERDICTS = ("allow", "block")
 
 
@@ -53,7 +55,8 @@ def mine_rules(judged: DataFrame, min_support: float = 0.001, min_confidence: fl
     frequent = judged.select(F.explode("tokens").alias("token")).groupBy("token").count().where(
         F.col("count") >= min_support * total).select("token")
     kept = judged.withColumn("row", F.monotonically_increasing_id())
-    items = kept.select("row", "verdict", F.explode("tokens").alias("token")).join(frequent, "token").groupBy(
+    # At most (tokens of a URL / min_support) tokens are frequent, however many URLs there are.
+    items = kept.select("row", "verdict", F.explode("tokens").alias("token")).join(F.broadcast(frequent), "token").groupBy(
         "row", "verdict").agg(F.collect_set("token").alias("tokens"))
     baskets = items.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -83,7 +86,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "tokens", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("uses", "token")).alias("token"))
     index = rarest.select("token", F.struct("confidence", "support", "verdict").alias("rule"),
                           F.col("tokens").alias("needed"))
-    return urls.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(index, "token").where(
+    tokens = urls.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+    return spread_join(tokens, index, "token", "tokens").where(
         F.size(F.array_except("needed", "tokens")) == 0).groupBy("tokens").agg(F.max("rule")["verdict"].alias("mined"))
 
 
