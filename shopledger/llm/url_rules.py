@@ -107,5 +107,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     judged = named.withColumn("given", verdict).withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path"))))
     mined = match_rules(judged.where("rule IS NULL AND host <> ''"), mine_rules(
         judged.where("rule IS NOT NULL").select("tokens", F.col("given").alias("verdict"))))
-    return judged.join(mined, "tokens", "left").select(
+    return spread_join(judged, mined, "tokens", "page_id", parts=4, how="left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", "mined", F.lit(default)).alias("verdict"))
