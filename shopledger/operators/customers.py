@@ -73,17 +73,15 @@ def retention(invoices: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "sales")
 
 
-def _grade_limits(customers: DataFrame, measure: str, grades: int) -> DataFrame:
-    """One row ``limits``: a customer's grade is one more than the number of limits below its ``measure``.
+def _grade_limits(customers: DataFrame, measure: str, grades: int, everyone: int) -> list:
+    """A customer's grade is one more than the number of these ``grades`` - 1 limits below its ``measure``.
 
     The limit of grade k+1 is the value at which k/grades of all customers are reached, counted from the lowest.
     """
     counts = customers.groupBy(measure).agg(F.count("*").alias("n"))
     lower = exclusive_running_sums(counts, [], measure, ["n"], bucket_bounds(counts, measure))
-    everyone = customers.agg(F.count("*")).scalar()
-    return lower.agg(F.array(*[
-        F.min(F.when(grades * (F.col("n_before") + F.col("n")) >= k * everyone, F.col(measure))) for k in range(1, grades)
-    ]).alias("limits"))
+    reached = grades * (F.col("n_before") + F.col("n"))
+    return list(lower.agg(*[F.min(F.when(reached >= k * everyone, F.col(measure))) for k in range(1, grades)]).first())
 
 
 def value_scores(invoices: DataFrame, start: Moment, end: Moment, grades: int = 5) -> DataFrame:
@@ -94,11 +92,12 @@ def value_scores(invoices: DataFrame, start: Moment, end: Moment, grades: int =
     customers = cut_lineage(_registered(invoices).where(in_half_open(F.col("invoice_ts"), start, end)).groupBy("customer_id").agg(
         F.to_date(F.max("invoice_ts")).alias("last_purchase"), F.count("*").alias("invoice_count"),
         money(sum0(F.col("grand_total"))).alias("total_sales")))
+    everyone = customers.count()
     scores = {"recency_score": "last_purchase", "frequency_score": "invoice_count", "money_score": "total_sales"}
 
     def grade(measure: str) -> F.Column:
-        limits = _grade_limits(customers, measure, grades).scalar()
-        return sum(((limits[k] < F.col(measure)).cast("int") for k in range(grades - 1)), F.lit(1))
+        limits = _grade_limits(customers, measure, grades, everyone)
+        return sum(((F.lit(limit) < F.col(measure)).cast("int") for limit in limits), F.lit(1))
 
     return customers.select("*", *[grade(measure).alias(score) for score, measure in scores.items()])
 
