@@ -6,6 +6,7 @@ present in the data), so re-running a job leaves the same files rather than a se
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +60,33 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """The ids of the batches that ``write_batch`` has completed in a table, ascending, from their folder names alone."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder, by one listing; none if it doesn't exist."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(where):
-        return []
-    done = spark._jvm.org.apache.hadoop.fs.Path
-    return sorted(int(s.getPath().getName().removeprefix("batch_id=")) for s in files.listStatus(where)
-                  if s.getPath().getName().startswith("batch_id=") and files.exists(done(s.getPath(), "_SUCCESS")))
+    return [s.getPath().getName() for s in files.listStatus(where)] if files.exists(where) else []
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended well."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def _newest_first(spark: SparkSession, path: str, after: int, before: int) -> Iterator[int]:
+    ids = (int(n.removeprefix("batch_id=")) for n in folder_names(spark, path) if n.startswith("batch_id="))
+    return (i for i in sorted(ids, reverse=True) if after < i < before and is_complete(spark, f"{path}/batch_id={i}"))
+
+
+def batch_ids(spark: SparkSession, path: str, after: int = -1, before: int = 1 << 62) -> list[int]:
+    """The ids between two others of the batches that ``write_batch`` has completed in a table, ascending. Only their
+    folders are looked into."""
+    return sorted(_newest_first(spark, path, after, before))
+
+
+def last_batch(spark: SparkSession, path: str, before: int = 1 << 62) -> int | None:
+    """The highest id under ``before`` of a completed batch, or None. Older folders are not looked into."""
+    return next(_newest_first(spark, path, -1, before), None)
 
 
 def read_parts(spark: SparkSession, path: str, ids: list[int]) -> DataFrame | None:
@@ -90,5 +109,3 @@ def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
-
-

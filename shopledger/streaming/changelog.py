@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.sources.sinks import batch_ids, read_parts, write_batch
+from shopledger.sources.sinks import batch_ids, last_batch, read_parts, write_batch
 
 
 def changelog_writer(path: str, keys: list[str], compact_every: int = 20) -> Callable[[DataFrame, int], None]:
@@ -30,9 +30,9 @@ def changelog_writer(path: str, keys: list[str], compact_every: int = 20) -> Cal
 
 def _current(spark: SparkSession, path: str, keys: list[str], upto: int) -> DataFrame | None:
     """Each key's row from the highest batch id, ``upto`` at most; None before the first batch."""
-    last = max([i for i in batch_ids(spark, f"{path}-snapshots") if i < upto], default=-1)
-    parts = [read_parts(spark, f"{path}-snapshots", [last] if last >= 0 else []),
-             read_parts(spark, path, [i for i in batch_ids(spark, path) if last < i <= upto])]
+    last = last_batch(spark, f"{path}-snapshots", upto)
+    parts = [read_parts(spark, f"{path}-snapshots", [] if last is None else [last]),
+             read_parts(spark, path, batch_ids(spark, path, -1 if last is None else last, upto + 1))]
     rows = [p for p in parts if p is not None]
     if not rows:
         return None

@@ -86,6 +86,19 @@ def test_keys_are_looked_up_in_their_own_folders(spark, tmp_path):
     assert {tuple(r) for r in key_index.find_keys(spark, str(tmp_path), sales, 4).collect()} == set(filter(_opening, rows))
 
 
+def test_parts_of_the_key_index_are_taken_in_by_later_ones(spark, tmp_path):
+    path, everyone = str(tmp_path), spark.createDataFrame([(i, None) for i in range(-1, 40)], "invId long, invoiceNo string")
+    key_index.add_keys(spark.createDataFrame([(-1, None)], "invoice_id long, invoice_no string"), path, key_index.OPENING)
+    assert key_index.last_part(spark, path, key_index.OPENING) is None
+    for i in [*range(11), 10, 24]:  # one is replayed, and one comes late
+        key_index.add_keys(spark.createDataFrame([(i, None)], "invoice_id long, invoice_no string"), path, i)
+        found = key_index.find_keys(spark, path, everyone, i + 1)
+        assert sorted(r.invoice_id for r in found.collect()) == [-1, *range(min(i, 11)), i]
+        assert len({f.split("/part=")[1].split("/")[0] for f in found.inputFiles()}) <= 5
+    assert key_index.last_part(spark, path, 24) == 10
+    assert sorted(r.invoice_id for r in key_index.find_keys(spark, path, everyone, 6).collect()) == [*range(-1, 6)]
+
+
 def test_live_low_stock_alerts_reflect_posted_sales(spark, sf0001, tmp_path):
     folder = str(tmp_path / "tables")
     files = _split_folder(sf0001, folder, 3)
