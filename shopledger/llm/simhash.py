@@ -23,6 +23,8 @@ _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np
 _PLANES = np.arange(8) * 256
 #: Fingerprints that are joined at once; a larger group is joined part by part.
 GROUP_ROWS = 1 << 18
+#: A pair of trie nodes with this many pairs of fingerprints or fewer below it is compared at once.
+FEW_PAIRS = 32
 
 
 def simhash(text: bytes, shingle: int, seed: int = 42) -> int:
@@ -84,7 +86,8 @@ def trie_join(groups: np.ndarray, values: np.ndarray, budget: int, width: int =
 
     ``groups`` and ``values`` (uint64) are sorted together, without repeats. A trie node at some depth is a range
     of positions. At most ``width`` node pairs of a depth are followed at once; the others wait, those within one
-    subtree going first, so that pairs of subtrees that are linked already need no visit.
+    subtree going first, so that pairs of subtrees that are linked already need no visit. Most groups are small, and
+    going down the trie bit by bit would cost far more than comparing their few fingerprints.
     """
     n = len(values)
     forest = _Forest(n)
@@ -99,12 +102,16 @@ def trie_join(groups: np.ndarray, values: np.ndarray, budget: int, width: int =
             waiting.append((depth, pairs[:, width:]))
             pairs = pairs[:, :width]
         a, a_end, b, b_end, errors = pairs
-        single = (a_end - a == 1) & (b_end - b == 1)
-        if single.any():  # the rest of both paths has no branch: compare it at once
-            x, y = a[single], b[single]
+        below = (a_end - a) * (b_end - b)
+        few = below <= FEW_PAIRS
+        if few.any():
+            count = below[few]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            across_b = np.repeat((b_end - b)[few], count)
+            x, y = np.repeat(a[few], count) + nth // across_b, np.repeat(b[few], count) + nth % across_b
             near = np.bitwise_count(values[x] ^ values[y]) <= budget
             forest.link(x[near], y[near])
-        open_ = ~single & ~((a != b) & forest.joined(a, a_end, b, b_end))
+        open_ = ~few & ~((a != b) & forest.joined(a, a_end, b, b_end))
         a, a_end, b, b_end, errors = pairs[:, open_]
         if not len(a) or depth == 64:
             continue
