@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.joins import spread_join
@@ -12,8 +12,12 @@ from shopledger.operators.sales import category_key
 
 
 def _single_lines(lines: DataFrame) -> DataFrame:
-    """Each line once. Copies of a line name the same invoice, so rows dealt by invoice serve the next join as well."""
-    return lines.repartition("invoice_id").dropDuplicates(["invoice_id", "line_id"])
+    """Each line once. Copies of a line name the same invoice, so rows dealt and sorted by invoice serve the next join as well.
+
+    A sort goes to disk where memory is short; a table of all lines seen, as for dropping duplicates, takes several times as much.
+    """
+    copies = Window.partitionBy("invoice_id", "line_id").orderBy("line_id")
+    return lines.repartition("invoice_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
 
 
 def sales_facts(lines: DataFrame, invoices: DataFrame, products: DataFrame) -> DataFrame:
