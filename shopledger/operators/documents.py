@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.joins import spread_join
+from shopledger.functions.joins import shuffled_join, spread_join
 from shopledger.operators.listings import SUMMARY_COLUMNS
 
 
@@ -21,7 +21,7 @@ def _nested(children: DataFrame, fields: list[str], name: str) -> DataFrame:
 
 def _attach(headers: DataFrame, nested: DataFrame, name: str) -> DataFrame:
     empty = F.array().cast(nested.schema[name].dataType)
-    return headers.join(nested, "invoice_id", "left").withColumn(name, F.coalesce(F.col(name), empty))
+    return shuffled_join(headers, nested, "invoice_id", "left").withColumn(name, F.coalesce(F.col(name), empty))
 
 
 def invoice_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame,
@@ -31,13 +31,13 @@ def invoice_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame
     invoice_id) limits the documents; by default every invoice has one."""
     headers = invoices.select(*SUMMARY_COLUMNS, "discount_pct", "tax_type")
     if ids is not None:
-        headers = headers.join(ids.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    wanted = headers.select("invoice_id")
+        headers, lines, payments = (t.join(ids.select("invoice_id").distinct(), "invoice_id", "left_semi")
+                                    for t in (headers, lines, payments))
     line_fields = ["line_id", "product_id", "barcode", "qty", "sales_rate", "purchase_rate", "margin", "discount_pct",
                    "discount", "vat_pct", "vat", "total_amount"]
     pay_fields = ["payment_id", "payment_mode", "amount", "payment_ts"]
-    docs = _attach(headers, _nested(lines.join(wanted, "invoice_id", "left_semi"), line_fields, "lines"), "lines")
-    return _attach(docs, _nested(payments.join(wanted, "invoice_id", "left_semi"), pay_fields, "payments"), "payments")
+    docs = _attach(headers, _nested(lines, line_fields, "lines"), "lines")
+    return _attach(docs, _nested(payments, pay_fields, "payments"), "payments")
 
 
 def sale_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame, products: DataFrame,
@@ -48,12 +48,11 @@ def sale_documents(invoices: DataFrame, lines: DataFrame, payments: DataFrame, p
     headers = invoices.select(*SUMMARY_COLUMNS, "discount_pct", "tax_type", "currency_code", "exchange_rate",
                               "open_id")
     if ids is not None:
-        headers = headers.join(ids.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    wanted = headers.select("invoice_id")
-    named = spread_join(lines.join(wanted, "invoice_id", "left_semi"),
-                        products.select("product_id", "product_name", "product_code"), "product_id", "line_id")
+        headers, lines, payments = (t.join(ids.select("invoice_id").distinct(), "invoice_id", "left_semi")
+                                    for t in (headers, lines, payments))
+    named = spread_join(lines, products.select("product_id", "product_name", "product_code"), "product_id", "line_id")
     line_fields = ["line_id", "product_id", "product_name", "product_code", "qty", "sales_rate", "purchase_rate",
                    "margin", "total_amount"]
     pay_fields = ["payment_id", "payment_mode", "amount", "payment_ts", "payment_ref"]
     docs = _attach(headers, _nested(named, line_fields, "lines"), "lines")
-    return _attach(docs, _nested(payments.join(wanted, "invoice_id", "left_semi"), pay_fields, "payments"), "payments")
+    return _attach(docs, _nested(payments, pay_fields, "payments"), "payments")

@@ -1,8 +1,12 @@
 """A key with most rows is joined like any other."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shopledger.functions.joins import spread_join
+from shopledger.operators import customers, documents, sales
+from shopledger.sources.tables import schema_of
 
 
 def test_hot_key_keeps_every_row_once(spark):
@@ -19,3 +23,21 @@ def test_copied_dimension_is_not_sent_whole_to_every_task(spark):
         joined = spread_join(lines, products, "product_id", "line_id", how=how)
         assert len(joined.collect()) == 1000
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_invoices_are_not_sent_whole_to_every_task(spark):
+    # Made up for the test. The second line names no invoice.
+    when = dt.datetime(2025, 12, 1)
+    invoices = spark.createDataFrame([{"invoice_id": 1, "invoice_ts": when, "customer_id": 7}], schema_of("invoices"))
+    lines = spark.createDataFrame([{"line_id": i, "invoice_id": i, "product_id": 1} for i in (1, 2)], schema_of("invoice_lines"))
+    payments = spark.createDataFrame([{"payment_id": i, "invoice_id": i} for i in (1, 2)], schema_of("payments"))
+    products = spark.createDataFrame([{"product_id": i, "category": "tea"} for i in (1, 2)], schema_of("products"))
+    months = sales.category_monthly_sales(lines, invoices, products)
+    assert [r["invoice_count"] for r in months.collect()] == [1]
+    nested = [documents.sale_documents(invoices, lines, payments, products), documents.invoice_documents(invoices, lines, payments)]
+    for docs in nested:
+        assert [([x["line_id"] for x in r["lines"]], [x["payment_id"] for x in r["payments"]]) for r in docs.collect()] == [([1], [1])]
+    for rows in (months, *nested):
+        assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    advice = customers.recommend_products(invoices, lines, products, dt.datetime(2026, 1, 1))
+    assert [(r["customer_id"], r["rank"], r["product_id"]) for r in advice.collect()] == [(7, 1, 2)]
