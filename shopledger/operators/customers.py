@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.functions.joins import spread_join
+from shopledger.functions.joins import shuffled_join, spread_join
 from shopledger.functions.money import money, sum0
 from shopledger.functions.periods import Moment, in_half_open, ts_lit
 from shopledger.functions.sequence import bucket_bounds, bucket_with_ties, consecutive_rank, exclusive_running_sums
@@ -109,7 +109,7 @@ def recommend_products(invoices: DataFrame, lines: DataFrame, products: DataFram
     gets what is left.
     """
     own = _registered(invoices).where(F.col("invoice_ts") < ts_lit(before)).select("invoice_id", "customer_id")
-    bought = cut_lineage(lines.select("invoice_id", "product_id").join(own, "invoice_id").select(
+    bought = cut_lineage(shuffled_join(lines.select("invoice_id", "product_id"), own, "invoice_id").select(
         "customer_id", "product_id").distinct())
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("n"))
     ranked = products.select("product_id").join(buyers, "product_id", "left").select(
