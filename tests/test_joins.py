@@ -1,11 +1,14 @@
 """A key with most rows is joined like any other."""
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shopledger.functions.joins import spread_join
 from shopledger.operators import customers, documents, sales
+from shopledger.plans import dashboard
 from shopledger.sources.tables import schema_of
 
 
@@ -41,3 +44,18 @@ def test_invoices_are_not_sent_whole_to_every_task(spark):
         assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     advice = customers.recommend_products(invoices, lines, products, dt.datetime(2026, 1, 1))
     assert [(r["customer_id"], r["rank"], r["product_id"]) for r in advice.collect()] == [(7, 1, 2)]
+
+
+def test_day_figures_do_not_send_invoices_whole_to_every_task(spark):
+    # Made up for the test. The second line and payment name no invoice.
+    when = dt.datetime(2025, 12, 1)
+    invoices = spark.createDataFrame([{"invoice_id": 1, "invoice_ts": when, "grand_total": Decimal(9)}], schema_of("invoices"))
+    lines = spark.createDataFrame([{"line_id": i, "invoice_id": i, "product_id": 1, "qty": Decimal(1), "total_amount": Decimal(9)}
+                                   for i in (1, 2)], schema_of("invoice_lines"))
+    payments = spark.createDataFrame([{"payment_id": i, "invoice_id": i, "payment_mode": "Cash", "amount": Decimal(9)}
+                                      for i in (1, 2)], schema_of("payments"))
+    lots = spark.createDataFrame([{"product_id": 1, "barcode": "a", "purchase_rate": Decimal(4)}], schema_of("stock_lots"))
+    days = dashboard.daily_kpi_history(invoices, payments, lines, lots, None)
+    assert [(r["total_sales"], r["cash"], r["profit"]) for r in days.collect()] == [(9, 9, 5)]
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[(invoice|product)_id", plan)
